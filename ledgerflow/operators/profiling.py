@@ -31,13 +31,16 @@ def partition_counts(eda: DataFrame) -> DataFrame:
 def latest_versions(notes: DataFrame) -> DataFrame:
     """One current row per ID: latest label edit (text order, null lowest), then greatest label.
 
-    ``max_by`` over a struct ordering key keeps this a hash aggregation with a
-    map-side partial step, so an ID repeated many times is combined before the
-    shuffle instead of being sorted whole.
+    Rows still tied should be exact copies; when they are not, the remaining
+    columns in source order decide (greatest wins, null lowest) so the pick is
+    deterministic. ``max_by`` over a struct ordering key keeps this a hash
+    aggregation with a map-side partial step, so an ID repeated many times is
+    combined before the shuffle instead of being sorted whole.
     """
-    order_key = F.struct(
-        F.col("ExactRGSCode_sysmodified").isNotNull(), F.col("ExactRGSCode_sysmodified"),
-        F.col("ExactRGSCode").isNotNull(), F.col("ExactRGSCode"))
+    order_cols = ["ExactRGSCode_sysmodified", "ExactRGSCode"] + [
+        c for c in NOTE_COLUMNS if c not in ("ID", "ExactRGSCode_sysmodified", "ExactRGSCode")]
+    order_key = F.struct(*[part for c in order_cols
+                           for part in (F.col(c).isNotNull(), F.col(c))])
     row = F.struct(*[F.col(c) for c in NOTE_COLUMNS])
     return (notes.groupBy("ID").agg(F.max_by(row, order_key).alias("r"))
             .select("r.*"))
@@ -76,7 +79,7 @@ def label_funnel(settled: DataFrame, excluded: Sequence[str] = EXCLUDED_LABELS,
 
 def late_entries(notes: DataFrame, days: int = 30) -> DataFrame:
     """Notes created more than ``days`` days after their booking date."""
-    entry = F.try_to_date(F.col("EntryDate"), F.lit("yyyy-MM-dd"))
+    entry = F.try_to_date(F.col("EntryDate"), "yyyy-MM-dd")
     valid_entry = F.col("EntryDate").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & entry.isNotNull()
     lag = F.datediff(F.to_date(fn.created_date_text(F.col("syscreated"))), entry)
     return (notes.where(valid_entry & (lag > days))
@@ -86,7 +89,7 @@ def late_entries(notes: DataFrame, days: int = 30) -> DataFrame:
 def label_edit_lag(settled: DataFrame) -> DataFrame:
     """Days from creation to the last label edit, per creation month."""
     edited_day = F.try_to_date(F.substring("ExactRGSCode_sysmodified", 1, 10),
-                               F.lit("yyyy-MM-dd"))
+                               "yyyy-MM-dd")
     lag = F.datediff(edited_day, F.to_date(fn.created_date_text(F.col("syscreated"))))
     rows = settled.where(F.col("ExactRGSCode").isNotNull()
                          & F.col("ExactRGSCode_sysmodified").isNotNull())

@@ -172,3 +172,16 @@ def mask_label_coverage_job(spark: SparkSession, root: str) -> DataFrame:
                  F.count_if(in_mask).alias("label_in_mask"),
                  F.count_if(F.size("ActiveRGS") == 0).alias("empty_mask"))
             .withColumn("share_in_mask", F.col("label_in_mask") / F.col("rows")))
+
+
+def publish_training_datasets_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run the publish job into a fresh output folder and return the stored training set."""
+    from ledgerflow.plans.publish import PublishSettings, publish_training_datasets
+    from ledgerflow.sources.tables import read_table
+
+    output = new_run_dir(spark, "publish")
+    settings = PublishSettings(output=output, log_path=f"{output}/etl_summary_log",
+                               months=MONTHS, start=PERIOD_START, end=PERIOD_END)
+    apply_job_settings(spark)
+    return publish_training_datasets(spark, read_table(spark, root, "bank_notes"),
+                                     settings).training
