@@ -77,20 +77,28 @@ def lookback_rows(eligible: DataFrame, month: str, months: int = DEFAULT_MONTHS)
     return eligible.where((day >= F.lit(lower)) & (day < F.lit(upper)))
 
 
-def active_code_masks(eligible: DataFrame, spine: DataFrame, months: int = DEFAULT_MONTHS,
-                      first_month: str | None = None,
-                      last_month: str | None = None) -> DataFrame:
-    """Masks of every (division, spine month), in one plan.
+def reduce_eligible(eligible: DataFrame) -> DataFrame:
+    """(Division, label, month) with the latest creation day seen: the compact mask state.
 
-    ``eligible`` needs ``Division``, ``ExactRGSCode`` and ``syscreated``;
-    ``spine`` needs ``month``. ``first_month``/``last_month`` (``yyyy-MM``) limit
-    which mask months are built; history before them is still read.
+    Rows of the same key can be reduced again after a union, which is how
+    incremental runs merge new notes into stored state.
     """
     created = F.col("syscreated")
-    reduced = (eligible.where(F.col("Division").isNotNull())
-               .groupBy("Division", "ExactRGSCode",
-                        fn.created_month(created).alias("month"))
-               .agg(F.max(fn.created_date_text(created)).alias("last_day")))
+    return (eligible.where(F.col("Division").isNotNull())
+            .groupBy("Division", "ExactRGSCode", fn.created_month(created).alias("month"))
+            .agg(F.max(fn.created_date_text(created)).alias("last_day")))
+
+
+def merge_reduced(reduced: DataFrame) -> DataFrame:
+    """Reduce a union of reduced states again."""
+    return (reduced.groupBy("Division", "ExactRGSCode", "month")
+            .agg(F.max("last_day").alias("last_day")))
+
+
+def masks_from_reduced(reduced: DataFrame, spine: DataFrame, months: int = DEFAULT_MONTHS,
+                       first_month: str | None = None,
+                       last_month: str | None = None) -> DataFrame:
+    """Masks of every (division, spine month) from the reduced state (steps 2-4 above)."""
     step = F.explode(F.sequence(F.lit(0), F.lit(months + 1))).alias("step")
     candidates = (reduced.select("Division", "ExactRGSCode", "last_day",
                                  fn.month_first_day(F.col("month")).alias("row_first"), step)
@@ -102,7 +110,7 @@ def active_code_masks(eligible: DataFrame, spine: DataFrame, months: int = DEFAU
         candidates = candidates.where(F.col("first") >= F.lit(f"{first_month}-01").cast("date"))
     if last_month:
         candidates = candidates.where(F.col("first") <= F.lit(f"{last_month}-01").cast("date"))
-    spine_firsts = spine.select(fn.month_first_day(F.col("month")).alias("first"))
+    spine_firsts = spine.select(fn.month_first_day(F.col("month")).alias("first")).distinct()
     in_spine = candidates.join(F.broadcast(spine_firsts), "first", "left_semi")
     return (in_spine.groupBy("Division", "first")
             .agg(F.sort_array(F.collect_set("ExactRGSCode")).alias("ActiveRGS"))
@@ -110,6 +118,19 @@ def active_code_masks(eligible: DataFrame, spine: DataFrame, months: int = DEFAU
                     F.date_format(F.last_day(F.col("first")), "yyyy-MM-dd").alias("year_month")))
 
 
+def active_code_masks(eligible: DataFrame, spine: DataFrame, months: int = DEFAULT_MONTHS,
+                      first_month: str | None = None,
+                      last_month: str | None = None) -> DataFrame:
+    """Masks of every (division, spine month), in one plan.
+
+    ``eligible`` needs ``Division``, ``ExactRGSCode`` and ``syscreated``;
+    ``spine`` needs ``month``. ``first_month``/``last_month`` (``yyyy-MM``) limit
+    which mask months are built; history before them is still read.
+    """
+    return masks_from_reduced(reduce_eligible(eligible), spine, months, first_month,
+                              last_month)
+
+
 def attach_prior_mask(rows: DataFrame, masks: DataFrame) -> DataFrame:
     """Give each row its division's mask of the previous month (empty when there is none).
 
