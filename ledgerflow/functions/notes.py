@@ -9,8 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.allocation import allocation_status
-
 #: Creation times at or before this text count as too old to type (compared as text).
 NOTE_TYPE_CUTOFF = "2018-09-27"
 
@@ -46,12 +44,6 @@ def note_type(status: Column, suggested: Column, community: Column, created: Col
             .otherwise(F.lit("NonTarget")))
 
 
-def note_type_from_json(json_text: Column, suggested: Column, community: Column,
-                        created: Column) -> Column:
-    """Note type computed straight from the raw allocation JSON."""
-    return note_type(allocation_status(json_text), suggested, community, created)
-
-
 def created_date_text(created: Column) -> Column:
     """The creation date as ``yyyy-MM-dd`` text: the first ten characters."""
     return F.substring(created, 1, 10)

@@ -42,22 +42,24 @@ LABELLED_COLUMNS = ["ID", "Division", "syscreated", "ExactRGSCode",
 
 def allocation_sources(notes: DataFrame) -> DataFrame:
     """Class of the source under each allocation key, one row per note."""
-    return notes.select("ID", *alloc_fn.allocation_classes(F.col("AllocateMatchInfoJson")))
+    return alloc_fn.with_allocation(notes.select("ID", "AllocateMatchInfoJson")).select(
+        "ID", *alloc_fn.ALLOCATION_KEYS.values())
 
 
 def allocation_status(notes: DataFrame) -> DataFrame:
     """Allocation status of every note, one row per note."""
-    return notes.select(
-        "ID", alloc_fn.allocation_status(F.col("AllocateMatchInfoJson")).alias("status"))
+    return alloc_fn.with_allocation(notes.select("ID", "AllocateMatchInfoJson")).select(
+        "ID", "status")
 
 
 def with_problem(notes: DataFrame) -> DataFrame:
     """Add ``problem``: ``bad_syscreated``, ``bad_json`` or null for a clean row."""
-    status = alloc_fn.allocation_status(F.col("AllocateMatchInfoJson"))
-    return notes.withColumn(
+    classified = alloc_fn.with_allocation(notes)
+    return classified.withColumn(
         "problem",
         F.when(~fn.valid_created(F.col("syscreated")), F.lit("bad_syscreated"))
-        .when(status == "invalid", F.lit("bad_json")))
+        .when(F.col("status") == "invalid", F.lit("bad_json"))).select(
+        *notes.columns, "problem")
 
 
 def quarantined_notes(notes: DataFrame) -> DataFrame:
@@ -72,12 +74,10 @@ def usable_notes(notes: DataFrame) -> DataFrame:
 
 def note_types(notes: DataFrame) -> DataFrame:
     """Allocation status and note type of every usable note."""
-    usable = usable_notes(notes)
-    status = alloc_fn.allocation_status(F.col("AllocateMatchInfoJson"))
-    return usable.select("ID", status.alias("status"),
-                         F.col("HasGLAccountSuggestions"),
-                         F.col("HasGLAccountSuggestionsCommunity"),
-                         F.col("syscreated")).select(
+    usable = usable_notes(notes).select(
+        "ID", "AllocateMatchInfoJson", "HasGLAccountSuggestions",
+        "HasGLAccountSuggestionsCommunity", "syscreated")
+    return alloc_fn.with_allocation(usable).select(
         "ID", "status",
         fn.note_type(F.col("status"), F.col("HasGLAccountSuggestions"),
                      F.col("HasGLAccountSuggestionsCommunity"),
@@ -87,14 +87,12 @@ def note_types(notes: DataFrame) -> DataFrame:
 def eda_notes(notes: DataFrame) -> DataFrame:
     """The exploration set: usable notes, cleaned transit flag, note type, year and month."""
     created = F.col("syscreated")
-    return usable_notes(notes).select(
+    return alloc_fn.with_allocation(usable_notes(notes)).select(
         "ID", "Division", "AmountFC", "ImportNote", "AccountBankAccount", "syscreated",
         "EntryDate", "GLAccountID", "RGSCode", "ExactRGSCode", "ExactRGSCode_sysmodified",
         fn.null_to_false(F.col("InTransit")).alias("InTransit"),
-        fn.note_type_from_json(F.col("AllocateMatchInfoJson"),
-                               F.col("HasGLAccountSuggestions"),
-                               F.col("HasGLAccountSuggestionsCommunity"),
-                               created).alias("NoteType"),
+        fn.note_type(F.col("status"), F.col("HasGLAccountSuggestions"),
+                     F.col("HasGLAccountSuggestionsCommunity"), created).alias("NoteType"),
         fn.created_year(created).alias("syscreated_year"),
         fn.created_month_number(created).alias("syscreated_month"))
 

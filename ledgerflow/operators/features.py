@@ -18,22 +18,29 @@ from ledgerflow.functions.notes import note_tokens
 RECENT_MONTHS = 7
 
 
-def recent_months(training: DataFrame, n: int = RECENT_MONTHS) -> DataFrame:
+def recent_months(training: DataFrame, n: int = RECENT_MONTHS,
+                  latest: str | None = None) -> DataFrame:
     """Training rows of the latest ``year_month`` present and the ``n - 1`` calendar months before.
 
-    The latest month is a scalar subquery, so this stays one plan.
+    Without ``latest`` the latest month is a scalar subquery, so this stays one plan.
     """
-    latest = training.agg(F.max("year_month")).scalar()
-    first = F.date_format(F.add_months(F.to_date(F.concat(latest, F.lit("-01"))), -(n - 1)),
+    last = F.lit(latest) if latest else training.agg(F.max("year_month")).scalar()
+    first = F.date_format(F.add_months(F.to_date(F.concat(last, F.lit("-01"))), -(n - 1)),
                           "yyyy-MM")
-    return training.where((F.col("year_month") >= first) & (F.col("year_month") <= latest))
+    return training.where((F.col("year_month") >= first) & (F.col("year_month") <= last))
 
 
-def holdout_split(recent: DataFrame) -> DataFrame:
+def first_recent_month(latest: str, n: int = RECENT_MONTHS) -> str:
+    """The first of the ``n`` calendar months ending with ``latest`` (``yyyy-MM``)."""
+    index = int(latest[:4]) * 12 + int(latest[5:7]) - 1 - (n - 1)
+    return f"{index // 12:04d}-{index % 12 + 1:02d}"
+
+
+def holdout_split(recent: DataFrame, latest: str | None = None) -> DataFrame:
     """``split`` is ``test`` for the latest month present and ``train`` for the others."""
-    latest = recent.agg(F.max("year_month")).scalar()
+    last = F.lit(latest) if latest else recent.agg(F.max("year_month")).scalar()
     return recent.withColumn(
-        "split", F.when(F.col("year_month") == latest, F.lit("test")).otherwise(F.lit("train")))
+        "split", F.when(F.col("year_month") == last, F.lit("test")).otherwise(F.lit("train")))
 
 
 def ordered_index(df: DataFrame, order: list, name: str) -> DataFrame:

@@ -14,8 +14,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.operators import features, model
-from ledgerflow.plans.training_jobs import training_set_job
+from ledgerflow.operators import features, model, training
+from ledgerflow.plans.training_jobs import (MONTHS, PERIOD_END, PERIOD_START, eligible, notes,
+                                            training_set_job)
 from ledgerflow.session import new_run_dir, shared_dir
 from ledgerflow.sources.tables import read_table
 
@@ -23,13 +24,30 @@ from ledgerflow.sources.tables import read_table
 SHUFFLE_SEED = 7
 
 
-def _recent(spark: SparkSession, root: str) -> DataFrame:
-    return features.recent_months(training_set_job(spark, root))
+def _latest_month(spark: SparkSession, root: str) -> str | None:
+    """Latest creation month of the training period's rows.
+
+    Training rows are the eligible rows of the period (the mask join keeps every
+    row), so the cheap eligible scan answers this without building masks.
+    """
+    rows = training.period_filter(eligible(spark, root), PERIOD_START, PERIOD_END)
+    return rows.agg(F.max(F.substring("syscreated", 1, 7))).first()[0]
+
+
+def _recent(spark: SparkSession, root: str) -> tuple[DataFrame, str | None]:
+    """The recent training rows, built for the recent months only, and the latest month."""
+    latest = _latest_month(spark, root)
+    if latest is None:
+        return training_set_job(spark, root), None
+    start = max(PERIOD_START, features.first_recent_month(latest) + "-01")
+    rows = training.training_set(notes(spark, root), MONTHS, start, PERIOD_END)
+    return features.recent_months(rows, latest=latest), latest
 
 
 def _split(spark: SparkSession, root: str) -> DataFrame:
     shared_dir(spark)
-    return features.holdout_split(_recent(spark, root)).checkpoint()
+    recent, latest = _recent(spark, root)
+    return features.holdout_split(recent, latest).checkpoint()
 
 
 def _train(split: DataFrame) -> DataFrame:
@@ -42,12 +60,13 @@ def _test(split: DataFrame) -> DataFrame:
 
 def recent_months_job(spark: SparkSession, root: str) -> DataFrame:
     """Training rows of the last seven calendar months present."""
-    return _recent(spark, root)
+    return _recent(spark, root)[0]
 
 
 def holdout_split_job(spark: SparkSession, root: str) -> DataFrame:
     """Recent rows marked train, or test for the latest month."""
-    return features.holdout_split(_recent(spark, root)).select("ID", "year_month", "split")
+    recent, latest = _recent(spark, root)
+    return features.holdout_split(recent, latest).select("ID", "year_month", "split")
 
 
 def build_vocabulary_job(spark: SparkSession, root: str) -> DataFrame:

@@ -23,10 +23,9 @@ def note_type_by_month_job(spark: SparkSession, root: str) -> DataFrame:
 
 def allocation_status_by_month_job(spark: SparkSession, root: str) -> DataFrame:
     """Notes per creation month and allocation status, invalid JSON included."""
-    usable = classify.usable_notes(notes(spark, root))
-    with_status = usable.select("syscreated", classify.alloc_fn.allocation_status(
-        F.col("AllocateMatchInfoJson")).alias("status"))
-    return profiling.counts_by_month(with_status, "status")
+    usable = classify.usable_notes(notes(spark, root)).select("syscreated",
+                                                              "AllocateMatchInfoJson")
+    return profiling.counts_by_month(classify.alloc_fn.with_allocation(usable), "status")
 
 
 def notes_upsert_latest_job(spark: SparkSession, root: str) -> DataFrame:
