@@ -14,8 +14,9 @@ All months are computed in one plan instead of one job per month:
    and kept where its latest day is on or after that month's lower bound;
 3. months outside the spine are dropped by a semi-join with the spine, which
    has one row per calendar month and is broadcast;
-4. the labels are collected per (division, month), a set bounded by the number
-   of distinct ledger codes.
+4. (division, month, label) is made distinct with a hash aggregation (combined
+   map-side), and the labels are then collected per (division, month): a set
+   bounded by the number of distinct ledger codes.
 """
 
 from __future__ import annotations
@@ -78,7 +79,10 @@ def lookback_rows(eligible: DataFrame, month: str, months: int = DEFAULT_MONTHS)
 
 
 def reduce_eligible(eligible: DataFrame) -> DataFrame:
-    """(Division, label, month) with the latest creation day seen: the compact mask state.
+    """(Division, label, month) with the latest creation date seen: the compact mask state.
+
+    The date is kept as a ``DATE`` so the reduction is a hash aggregation with
+    fixed-width buffers.
 
     Rows of the same key can be reduced again after a union, which is how
     incremental runs merge new notes into stored state.
@@ -86,7 +90,7 @@ def reduce_eligible(eligible: DataFrame) -> DataFrame:
     created = F.col("syscreated")
     return (eligible.where(F.col("Division").isNotNull())
             .groupBy("Division", "ExactRGSCode", fn.created_month(created).alias("month"))
-            .agg(F.max(fn.created_date_text(created)).alias("last_day")))
+            .agg(F.max(F.to_date(fn.created_date_text(created))).alias("last_day")))
 
 
 def merge_reduced(reduced: DataFrame) -> DataFrame:
@@ -104,16 +108,16 @@ def masks_from_reduced(reduced: DataFrame, spine: DataFrame, months: int = DEFAU
                                  fn.month_first_day(F.col("month")).alias("row_first"), step)
                   .select("Division", "ExactRGSCode", "last_day",
                           F.add_months(F.col("row_first"), F.col("step")).alias("first")))
-    candidates = candidates.where(
-        F.to_date(F.col("last_day")) >= fn.lookback_lower(F.col("first"), months))
+    candidates = candidates.where(F.col("last_day") >= fn.lookback_lower(F.col("first"), months))
     if first_month:
         candidates = candidates.where(F.col("first") >= F.lit(f"{first_month}-01").cast("date"))
     if last_month:
         candidates = candidates.where(F.col("first") <= F.lit(f"{last_month}-01").cast("date"))
     spine_firsts = spine.select(fn.month_first_day(F.col("month")).alias("first")).distinct()
     in_spine = candidates.join(F.broadcast(spine_firsts), "first", "left_semi")
-    return (in_spine.groupBy("Division", "first")
-            .agg(F.sort_array(F.collect_set("ExactRGSCode")).alias("ActiveRGS"))
+    distinct_codes = in_spine.select("Division", "first", "ExactRGSCode").distinct()
+    return (distinct_codes.groupBy("Division", "first")
+            .agg(F.sort_array(F.collect_list("ExactRGSCode")).alias("ActiveRGS"))
             .select("Division", "ActiveRGS",
                     F.date_format(F.last_day(F.col("first")), "yyyy-MM-dd").alias("year_month")))
 
