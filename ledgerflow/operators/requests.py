@@ -171,6 +171,23 @@ def accuracy_gate(truth: DataFrame, suggestions: DataFrame, min_top1: float = MI
     return gate_columns(summary, "items", min_top1, min_top3)
 
 
+def accuracy_by_endpoint(requests: DataFrame, truth: DataFrame,
+                         suggestions: DataFrame) -> DataFrame:
+    """Top-1 and top-3 hit shares of the suggestions per service version (endpoint)."""
+    hits = (suggestions.where(F.col("rank") <= 3)
+            .groupBy("request_id", "item_index")
+            .agg(F.collect_list(F.struct("rank", "label")).alias("_top")))
+    joined = (truth.join(requests.select("request_id", "endpoint"), "request_id")
+              .join(hits, ["request_id", "item_index"], "left"))
+    top = F.coalesce(F.col("_top"), F.array())
+    top1 = F.exists(top, lambda s: (s["rank"] == 1) & (s["label"] == F.col("truth")))
+    top3 = F.exists(top, lambda s: s["label"] == F.col("truth"))
+    return (joined.groupBy("endpoint")
+            .agg(F.count(F.lit(1)).alias("items"),
+                 (F.count_if(top1) / F.count(F.lit(1))).alias("top1"),
+                 (F.count_if(top3) / F.count(F.lit(1))).alias("top3")))
+
+
 def gate_columns(summary: DataFrame, count_col: str, min_top1: float,
                  min_top3: float) -> DataFrame:
     n = F.col(count_col)

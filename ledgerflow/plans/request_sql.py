@@ -136,3 +136,15 @@ SCORE_CALIBRATION_SQL = _with(*_BASE, _CANDIDATES, _SUGGESTIONS, _LATEST) + """S
   count(*) FILTER (WHERE s.label = t.truth) / count(*) AS hit_rate
 FROM suggestions s JOIN truth t ON t.request_id = s.request_id AND t.item_index = s.item_index
 GROUP BY 1"""
+
+SUGGESTION_ACCURACY_BY_ENDPOINT_SQL = _with(*_BASE, _CANDIDATES, _SUGGESTIONS, _LATEST) + """SELECT
+  r.endpoint, count(*) AS items, count(*) FILTER (WHERE h1) / count(*) AS top1,
+  count(*) FILTER (WHERE h3) / count(*) AS top3
+FROM (
+  SELECT t.request_id, t.item_index,
+    coalesce(bool_or(s.rank = 1 AND s.label = t.truth), false) AS h1,
+    coalesce(bool_or(s.rank <= 3 AND s.label = t.truth), false) AS h3
+  FROM truth t LEFT JOIN suggestions s ON s.request_id = t.request_id AND s.item_index = t.item_index
+  GROUP BY t.request_id, t.item_index) x
+JOIN suggestion_requests r ON r.request_id = x.request_id
+GROUP BY r.endpoint"""
