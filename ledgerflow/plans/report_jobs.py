@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerflow.operators import classify, profiling
 from ledgerflow.plans.training_jobs import eligible, notes, settled
