@@ -48,9 +48,16 @@ def ordered_index(df: DataFrame, order: list, name: str) -> DataFrame:
 
     Rows are range-partitioned on the order, numbered within their partition,
     and shifted by the row counts of the partitions before them (one small
-    row per partition, broadcast). ``order`` must be a total order.
+    row per partition, broadcast). ``order`` must be a total order. The
+    partitioned rows are checkpointed to the shared folder first, so the
+    numbering and the counting read the same partition ids even if a task is
+    retried or the range boundaries would be sampled again.
     """
-    ranged = df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id())
+    from ledgerflow.session import shared_dir
+
+    shared_dir(df.sparkSession)
+    ranged = (df.repartitionByRange(*order)
+              .withColumn("_pid", F.spark_partition_id()).checkpoint())
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
     sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))

@@ -89,3 +89,14 @@ def test_missing_source_column_fails(spark, tables_root):
         assert "InTransit" in str(exc)
     else:
         raise AssertionError("a missing column must fail the job")
+
+
+def test_ordered_index_is_a_dense_ranking_across_partitions(spark):
+    from ledgerflow.operators.features import ordered_index
+
+    df = spark.range(0, 50000).select((F.rand(3) * 1e6).cast("long").alias("k"),
+                                      F.col("id")).repartition(9)
+    ranked = ordered_index(df, [F.col("k"), F.col("id")], "pos")
+    rows = ranked.orderBy("pos").collect()
+    assert [r["pos"] for r in rows] == list(range(50000))
+    assert all((a["k"], a["id"]) <= (b["k"], b["id"]) for a, b in zip(rows, rows[1:]))
