@@ -69,10 +69,11 @@ def shared_dir(spark: SparkSession) -> str:
     and registered as the checkpoint folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
+    registered = spark.sparkContext.getCheckpointDir()
+    if configured and not registered:
+        spark.sparkContext.setCheckpointDir(configured)
+    if configured or registered:
+        return (configured or registered).rstrip("/")
     if not _is_local(spark):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at storage shared by all executors")
