@@ -11,7 +11,6 @@ on a laptop and on a large cluster:
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -64,30 +63,31 @@ def _is_local(spark: SparkSession) -> bool:
 def shared_dir(spark: SparkSession) -> str:
     """The folder shared by all executors where jobs keep tables and stream progress.
 
-    It is the session's ``spark.checkpoint.dir``. On a cluster it must be set to
-    shared storage; in local mode, when unset, a fresh temporary folder is made
-    and registered as the checkpoint folder.
+    It is the session's ``spark.checkpoint.dir`` (a static setting, fixed when
+    the session starts). On a cluster it must name storage shared by all
+    executors; in local mode, when it is unset, a fresh temporary folder is
+    registered as the checkpoint folder instead.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     registered = spark.sparkContext.getCheckpointDir()
-    if configured and not registered:
-        spark.sparkContext.setCheckpointDir(configured)
-    if configured or registered:
-        return (configured or registered).rstrip("/")
-    if not _is_local(spark):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at storage shared by all executors")
-    path = tempfile.mkdtemp(prefix="ledgerflow-")
-    spark.sparkContext.setCheckpointDir(path)
-    spark.conf.set("spark.checkpoint.dir", path)
-    return path
+    if configured:
+        if not registered:
+            spark.sparkContext.setCheckpointDir(configured)
+        return configured.rstrip("/")
+    if not registered:
+        if not _is_local(spark):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at storage shared by all executors")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerflow-"))
+        registered = spark.sparkContext.getCheckpointDir()
+    return registered.rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, uniquely named folder under the shared folder for one run's outputs."""
+    """A fresh, uniquely named folder under the shared folder for one run's outputs.
+
+    Nothing is created here; Spark's writers create the folder on any file system.
+    """
     import uuid
 
-    path = f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
