@@ -64,8 +64,10 @@ def stratified_sample(eligible: DataFrame, fraction: float = 0.1, seed: int = 17
     smallest key per division is one aggregation with a map-side partial step;
     joining it back on a heavy division is split by adaptive execution.
     """
-    keyed = (eligible.where(F.col("Division").isNotNull())
-             .withColumn("_key", F.rand(seed)).checkpoint())
+    from ledgerflow.session import materialize
+
+    keyed = materialize(eligible.where(F.col("Division").isNotNull())
+                        .withColumn("_key", F.rand(seed)))
     smallest = keyed.groupBy(F.col("Division").alias("_division")).agg(
         F.min("_key").alias("_min_key"))
     joined = keyed.join(smallest, keyed["Division"] == smallest["_division"])

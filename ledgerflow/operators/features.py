@@ -53,11 +53,10 @@ def ordered_index(df: DataFrame, order: list, name: str) -> DataFrame:
     numbering and the counting read the same partition ids even if a task is
     retried or the range boundaries would be sampled again.
     """
-    from ledgerflow.session import shared_dir
+    from ledgerflow.session import materialize
 
-    shared_dir(df.sparkSession)
-    ranged = (df.repartitionByRange(*order)
-              .withColumn("_pid", F.spark_partition_id()).checkpoint())
+    ranged = materialize(df.repartitionByRange(*order)
+                         .withColumn("_pid", F.spark_partition_id()))
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
     sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))

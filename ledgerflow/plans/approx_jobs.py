@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.operators import approx, classify
 from ledgerflow.plans.training_jobs import eligible, notes
-from ledgerflow.session import shared_dir
 
 #: Share of each division's eligible notes drawn for review, and the draw's seed.
 SAMPLE_FRACTION = 0.1
@@ -35,6 +34,5 @@ def approx_distinct_tokens_per_month_job(spark: SparkSession, root: str) -> Data
 
 def division_stratified_sample_job(spark: SparkSession, root: str) -> DataFrame:
     """A 10% per-division sample of eligible notes for label review."""
-    shared_dir(spark)
     return approx.stratified_sample(eligible(spark, root), SAMPLE_FRACTION, SAMPLE_SEED).select(
         *classify.LABELLED_COLUMNS)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ledgerflow.operators import features, model, training
 from ledgerflow.plans.training_jobs import (MONTHS, PERIOD_END, PERIOD_START, eligible, notes,
                                             training_set_job)
-from ledgerflow.session import new_run_dir, shared_dir
+from ledgerflow.session import materialize, new_run_dir, shared_dir
 from ledgerflow.sources.tables import read_table
 
 #: Seed of the shuffled-label control.
@@ -45,9 +45,8 @@ def _recent(spark: SparkSession, root: str) -> tuple[DataFrame, str | None]:
 
 
 def _split(spark: SparkSession, root: str) -> DataFrame:
-    shared_dir(spark)
     recent, latest = _recent(spark, root)
-    return features.holdout_split(recent, latest).checkpoint()
+    return materialize(features.holdout_split(recent, latest))
 
 
 def _train(split: DataFrame) -> DataFrame:
@@ -108,7 +107,7 @@ def train_classifier_job(spark: SparkSession, root: str) -> DataFrame:
 def model_accuracy_gate_job(spark: SparkSession, root: str) -> DataFrame:
     """Gate the fresh model on the held-out month; only a passing model becomes the served one."""
     split, fitted, ranking = _fit_and_rank(spark, root)
-    gate = model.accuracy_gate(_test(split), ranking).checkpoint()
+    gate = materialize(model.accuracy_gate(_test(split), ranking))
     store = model.ModelStore(spark, f"{shared_dir(spark)}/models")
     version = store.save(fitted)
     if gate.first()["passed"]:
@@ -126,7 +125,7 @@ def masked_model_suggestions_job(spark: SparkSession, root: str) -> DataFrame:
 def label_shuffle_control_job(spark: SparkSession, root: str) -> DataFrame:
     """The same model fitted on permuted labels, gated on the real held-out month."""
     split = _split(spark, root)
-    shuffled = model.shuffle_labels(_train(split), SHUFFLE_SEED).checkpoint()
+    shuffled = materialize(model.shuffle_labels(_train(split), SHUFFLE_SEED))
     fitted = model.fit_term_classifier(shuffled)
     ranking = model.score_notes(fitted, features.note_pairs(_test(split)))
     return model.accuracy_gate(_test(split), ranking)
@@ -134,7 +133,7 @@ def label_shuffle_control_job(spark: SparkSession, root: str) -> DataFrame:
 
 def _embedded(spark: SparkSession, root: str, split: DataFrame) -> DataFrame:
     vectors = read_table(spark, root, "token_vectors")
-    return features.embed(features.note_pairs(split), vectors).checkpoint()
+    return materialize(features.embed(features.note_pairs(split), vectors))
 
 
 def train_embedding_classifier_job(spark: SparkSession, root: str) -> DataFrame:

@@ -13,7 +13,8 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 #: Session settings every job expects. Values are strings, as Spark stores them.
 JOB_SETTINGS = {
@@ -91,3 +92,19 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     import uuid
 
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and return it read back from there.
+
+    This cuts the lineage, so later steps and retried tasks read the stored
+    rows instead of recomputing the plan. The rows are persisted while they are
+    written, because a reliable checkpoint otherwise computes the plan twice
+    (once to run the job, once to write the files).
+    """
+    shared_dir(df.sparkSession)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint()
+    finally:
+        kept.unpersist()
