@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.operators import monitor
-from ledgerflow.sources.streams import BatchFolders
+from ledgerflow.sources.streams import BatchFolders, path_exists
 
 WINDOW_SCHEMA = T.StructType([
     T.StructField("state_machine", T.StringType()),
@@ -128,6 +128,8 @@ class AlarmStream:
                     .option("checkpointLocation", f"{self.path}/receipts-checkpoint")
                     .trigger(availableNow=True).start())
         receipts.awaitTermination()
+        if not path_exists(self.spark, self.receipts.path):
+            return
         receipt_stream = (self.spark.readStream.schema(
             T.StructType(list(EVENT_SCHEMA.fields) + [T.StructField("batch", T.LongType())]))
             .option("maxFilesPerTrigger", 1).parquet(self.receipts.path).drop("batch"))
@@ -140,6 +142,8 @@ class AlarmStream:
 
     def open_windows(self) -> DataFrame:
         """Windows still held in the streaming state (not closed by the watermark yet)."""
+        if not path_exists(self.spark, f"{self.checkpoint}/state"):
+            return self.spark.createDataFrame([], WINDOW_SCHEMA)
         state = self.spark.read.format("statestore").option("operatorId", 0).load(
             self.checkpoint)
         return state.select(
