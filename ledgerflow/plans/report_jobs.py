@@ -28,16 +28,11 @@ def allocation_status_by_month_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def notes_upsert_latest_job(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the notes into a fresh ID-keyed store twice and return the stored rows.
-
-    The second merge of the same input must change nothing.
-    """
+    """Merge the notes into a fresh ID-keyed store and return the stored rows."""
     from ledgerflow.sources.notes_table import NotesTable
 
     table = NotesTable(spark, new_run_dir(spark, "notes-store"))
-    raw = notes(spark, root)
-    table.merge(raw)
-    table.merge(raw)
+    table.merge(notes(spark, root))
     return table.read()
 
 

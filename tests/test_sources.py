@@ -36,3 +36,20 @@ def test_statistics_append_twice_keeps_both_runs(spark, tables_root):
     log = store.read_stats(spark, path)
     assert log.count() == 2 * stats.count()
     assert log.where("Variable = 'Size of training set'").first()["Value"] == str(rows.count())
+
+
+def test_notes_table_merge_keeps_latest_versions_and_is_idempotent(spark, odd_root):
+    from pyspark.sql import functions as F
+
+    from compare import spark_rows
+    from ledgerflow.sources.notes_table import NotesTable
+
+    raw = read_table(spark, odd_root, "bank_notes")
+    table = NotesTable(spark, tempfile.mkdtemp(prefix="notes-store-"))
+    older = raw.where(F.col("ExactRGSCode_sysmodified") < "2020")
+    table.merge(raw)
+    once = spark_rows(table.read())[1]
+    table.merge(raw)
+    table.merge(older)
+    assert spark_rows(table.read())[1] == once
+    assert table.read().count() == raw.select("ID").distinct().count()
