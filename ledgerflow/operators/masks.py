@@ -31,9 +31,6 @@ from ledgerflow.functions import notes as fn
 #: Default lookback length in months.
 DEFAULT_MONTHS = 12
 
-MASK_COLUMNS = ["Division", "ActiveRGS", "year_month"]
-
-
 def spine_months(settled: DataFrame) -> DataFrame:
     """Months (``yyyy-MM``) holding any settled note, with their row counts.
 

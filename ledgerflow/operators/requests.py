@@ -24,10 +24,6 @@ _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _NUMBER = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 _DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
 
-ITEM_COLUMNS = ["request_id", "division", "item_index", "reference_id", "amount",
-                "ImportNote", "MaxSuggestion", "ActiveRGS"]
-
-
 def _type(v):
     return F.schema_of_variant(v)
 
