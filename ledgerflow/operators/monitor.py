@@ -35,8 +35,8 @@ def utc_day(ts_col: str) -> F.Column:
 def distinct_events(events: DataFrame) -> DataFrame:
     """One row per ``event_id``: its earliest receipt.
 
-    A hash aggregation with a map-side partial step: redeliveries collapse
-    before the shuffle. Rows tied on the earliest receipt should be exact
+    An aggregation with a map-side partial step (sort-based, as its buffer is a
+    struct): redeliveries collapse within each partition before the shuffle. Rows tied on the earliest receipt should be exact
     copies; otherwise the smallest remaining values win, so the pick is stable.
     """
     others = [c for c in EVENT_COLUMNS if c not in ("event_id", "received_at")]

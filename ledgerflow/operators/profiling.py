@@ -33,9 +33,10 @@ def latest_versions(notes: DataFrame) -> DataFrame:
 
     Rows still tied should be exact copies; when they are not, the remaining
     columns in source order decide (greatest wins, null lowest) so the pick is
-    deterministic. ``max_by`` over a struct ordering key keeps this a hash
-    aggregation with a map-side partial step, so an ID repeated many times is
-    combined before the shuffle instead of being sorted whole.
+    deterministic. ``max_by`` over a struct ordering key is an aggregation with
+    a map-side partial step (sort-based, as its buffer is a struct), so an ID
+    repeated many times is reduced to one row per partition before the
+    shuffle, and sorting spills to disk instead of holding a hot ID in memory.
     """
     order_cols = ["ExactRGSCode_sysmodified", "ExactRGSCode"] + [
         c for c in NOTE_COLUMNS if c not in ("ID", "ExactRGSCode_sysmodified", "ExactRGSCode")]
