@@ -48,3 +48,21 @@ def test_settled_scan_prunes_transit_partitions(spark, tables_root):
 def test_suggestion_plan_has_no_python(spark, tables_root):
     plan = _plan(request_jobs.batch_suggestions_job(spark, tables_root))
     assert not any(op in plan for op in FORBIDDEN), plan
+
+
+def _jobs():
+    import importlib
+
+    for area in ("training", "report", "request", "monitor", "approx", "stream"):
+        module = importlib.import_module(f"ledgerflow.plans.{area}_jobs")
+        for name in sorted(dir(module)):
+            if name.endswith("_job"):
+                yield getattr(module, name)
+
+
+def test_no_job_evaluates_python_or_pairs_all_rows(spark, tables_root):
+    offenders = []
+    for job in _jobs():
+        plan = _plan(job(spark, tables_root))
+        offenders += [(job.__name__, op) for op in FORBIDDEN if op in plan]
+    assert not offenders
