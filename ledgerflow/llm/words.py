@@ -153,13 +153,14 @@ def id_text(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Data
     return docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
 
 
-def map_texts(docs: DataFrame, schema: str, score, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def map_texts(docs: DataFrame, schema: str, score, doc_id: str = "doc_id", text: str = "text",
+              chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """One row per document: `doc_id`, then the columns that `score(texts)` returns in schema order.
 
     `score` gets the texts of some rows and returns a list of arrays with one entry for each row.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, texts in text_chunks(batches):
+        for part, texts in text_chunks(batches, chunk_bytes=chunk_bytes):
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), *map(pa.array, score(texts))], names)
 
     kind = docs.select(F.col(doc_id)).dtypes[0][1]
