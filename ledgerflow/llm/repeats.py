@@ -31,13 +31,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.storage import stored
 from ledgerflow.llm.words import Texts, find_runs, hash_spans, mix, text_chunks
-from ledgerflow.session import materialize
 from ledgerflow.sources.tables import read_table
 
 LENGTH = 100
 GRAM = 16
-GROUP_BYTES = 2_000_000
+GROUP_BYTES = 250_000
 SAMPLE = 64
 HOT_SHARE = 20_000
 _STEP = np.uint64(0xD6E8FEB86659FD93)
@@ -88,17 +88,20 @@ def segments(texts: Texts, hot: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def segment_table(docs: DataFrame, hot: np.ndarray) -> DataFrame:
-    """anchor, content hash, doc_id, start and strings of all segments."""
+    """anchor, content hash, doc_id, start and strings of all segments; `again` if the document has it before."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_chunks(batches):
             anchors, rows, starts, strings = segments(texts, hot)
             content = hash_spans(texts.data, starts, starts + strings + LENGTH - 1)
+            again = np.ones(len(rows), bool)
+            again[np.unique(mix(content ^ mix(anchors + rows.astype(np.uint64))), return_index=True)[1]] = False
             yield pa.RecordBatch.from_arrays(
                 [pa.array(anchors.view(np.int64)), pa.array(content.view(np.int64)),
                  part.column("doc_id").take(pa.array(rows)), pa.array(starts - texts.offsets[rows]),
-                 pa.array(strings.astype(np.int32))], ["anchor", "content", "doc_id", "start", "strings"])
+                 pa.array(strings.astype(np.int32)), pa.array(again)],
+                ["anchor", "content", "doc_id", "start", "strings", "again"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "anchor long, content long, doc_id long, start long, strings int")
+    return docs.select("doc_id", "text").mapInArrow(run, "anchor long, content long, doc_id long, start long, strings int, again boolean")
 
 
 def hot_anchors(docs: DataFrame, sample: int = SAMPLE, share: int = HOT_SHARE) -> np.ndarray:
@@ -115,7 +118,7 @@ class RunLengthIndex:
 
     `heads` are the first suffixes of the runs and `targets` where these move
     when the letter before them is added. `blocks` are the first suffixes of the
-    blocks that agree in `length` bytes, `earliest` the first start in each.
+    blocks that agree in `length` bytes (7 at least), `earliest` the first start in each.
     """
 
     def __init__(self, texts: list[bytes], length: int):
@@ -124,9 +127,10 @@ class RunLengthIndex:
         letters = np.frombuffer(b"\0".join(texts) + b"\0", np.uint8).astype(np.int64) + 1
         letters[ends] = 0
         left = np.repeat(ends, self.sizes) - np.arange(len(letters))
-        ranks, depth, agree = letters, 1, None
+        ranks = sum(self._ahead(letters, left, k) << 9 * (6 - k) for k in range(7))
+        ranks, depth, agree = np.unique(ranks, return_inverse=True)[1], 7, None
         while depth <= left.max():
-            if depth < length <= 2 * depth:
+            if depth <= length < 2 * depth:
                 agree = (ranks, self._ahead(ranks, left, length - depth))
             pairs = ranks * (ranks.max() + 1) + self._ahead(ranks, left, depth)
             ranks = np.unique(pairs, return_inverse=True)[1]
@@ -150,7 +154,7 @@ class RunLengthIndex:
     def _ahead(ranks: np.ndarray, left: np.ndarray, by: int) -> np.ndarray:
         """The rank `by` places on, 0 beyond the string's end."""
         ahead = np.zeros_like(ranks)
-        ahead[:-by] = ranks[by:]
+        ahead[:len(ranks) - by] = ranks[by:]
         return np.where(left >= by, ahead, 0)
 
     def repeats(self) -> np.ndarray:
@@ -205,15 +209,16 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     """Per document with repeats, `ranges`: byte ranges (start, end) to remove; they may overlap."""
     ids = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     table = segment_table(ids, hot_anchors(ids))
-    key = ["anchor", "content"]
-    firsts = materialize(table.groupBy(key).agg(F.min(F.struct("doc_id", "start", "strings")).alias("first"),
-                                                F.count("*").alias("copies")))
-    later = (table.join(firsts.where("copies > 1").select(*key, "first"), key)
-             .where((F.col("doc_id") != F.col("first.doc_id")) | (F.col("start") != F.col("first.start")))
-             .select("doc_id", "start", (F.col("start") + F.col("strings") + LENGTH - 1).alias("end")))
-    ranges = later.unionByName(shared_strings(ids, firsts.select("anchor", "first.*")))
+    common = table.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    table = stored(table.join(common, "anchor"), "segments")
+    firsts = table.groupBy("anchor", "content").agg(F.min("doc_id").alias("first_doc"))
+    table = stored(table.join(firsts, ["anchor", "content"])
+                   .withColumn("later", F.col("again") | (F.col("doc_id") != F.col("first_doc")))
+                   .select("anchor", "doc_id", "start", "strings", "later"), "segments")
+    shared = stored(shared_strings(ids, table.where("not later").drop("later")), "ranges")
+    ranges = table.where("later").select("doc_id", "start", (F.col("start") + F.col("strings") + LENGTH - 1).alias("end"))
     unclear = ids.groupBy("doc_id").count().where("count > 1")
-    return (ranges.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+    return (ranges.unionByName(shared).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
             .join(unclear, "doc_id", "left_anti"))
 
 

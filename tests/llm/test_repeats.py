@@ -65,7 +65,7 @@ def test_index_finds_earlier_strings():
     seen, wanted = set(), []
     for text in texts:
         for k in range(len(text) + 1):
-            part = text[k:k + 6]
-            wanted.append(len(part) == 6 and part in seen)
+            part = text[k:k + 8]
+            wanted.append(len(part) == 8 and part in seen)
             seen.add(part)
-    assert np.array_equal(RunLengthIndex(texts, 6).repeats(), wanted)
+    assert np.array_equal(RunLengthIndex(texts, 8).repeats(), wanted)
