@@ -137,7 +137,9 @@ class RunLengthIndex:
             depth *= 2
         order = np.argsort(ranks, kind="stable")
         before = letters[order - 1]
-        before[np.isin(order, ends + 1 - self.sizes)] = 0
+        first = np.zeros(len(letters), bool)
+        first[ends + 1 - self.sizes] = True
+        before[first[order]] = 0
         self.heads = np.flatnonzero(np.concatenate([[True], before[1:] != before[:-1]]))
         runs = np.diff(np.append(self.heads, len(order)))
         by_letter = np.argsort(before[self.heads], kind="stable")
@@ -210,9 +212,9 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     ids = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     table = segment_table(ids, hot_anchors(ids))
     common = table.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    table = stored(table.join(common, "anchor"), "segments")
+    table = stored(table.join(stored(common, "anchors"), "anchor"), "segments")
     firsts = table.groupBy("anchor", "content").agg(F.min("doc_id").alias("first_doc"))
-    table = stored(table.join(firsts, ["anchor", "content"])
+    table = stored(table.join(stored(firsts, "firsts"), ["anchor", "content"])
                    .withColumn("later", F.col("again") | (F.col("doc_id") != F.col("first_doc")))
                    .select("anchor", "doc_id", "start", "strings", "later"), "segments")
     shared = stored(shared_strings(ids, table.where("not later").drop("later")), "ranges")
