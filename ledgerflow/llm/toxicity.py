@@ -30,9 +30,9 @@ from ledgerflow.sources.tables import read_table
 WINDOW = 64
 HIDDEN = 8
 BINS = 32
-PER_LABEL = 2_000
+PER_LABEL = 4_000
 STEPS = 400
-RARE = 0.1
+RARE = 0.02
 TOXIC = 0.3
 HELD_OUT = (4, 2)
 
