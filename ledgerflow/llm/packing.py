@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.tokens import PairMerger, ragged, tokenizer_path, word_tokens
+from ledgerflow.llm.tokens import CHUNK_BYTES, PairMerger, ragged, tokenizer_path, word_tokens
 from ledgerflow.llm.words import Texts, id_text, text_chunks
 from ledgerflow.session import materialize
 from ledgerflow.sources.tables import read_table
@@ -53,7 +53,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> D
         merger = PairMerger(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, texts in text_chunks(batches):
+        for part, texts in text_chunks(batches, chunk_bytes=CHUNK_BYTES):
             ids, offsets = token_ids(texts, merger)
             pieces = -(-np.diff(offsets) // capacity)
             row = np.repeat(np.arange(len(texts)), pieces)

@@ -79,10 +79,17 @@ class PairMerger:
         return {k: v for k, v in self.__dict__.items() if k not in ("library", "specials")}
 
     def split(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Symbols of all words in order, the start of each symbol sequence, and the sequence's word."""
+        """Symbols of all words in order, the start of each symbol sequence, and the sequence's word.
+
+        Words of ASCII letters alone are never split, so the library only sees the others.
+        """
+        plain = [k for k, word in enumerate(words) if word.isascii() and word.isalpha()]
+        known = set(plain)
         special = re.compile("|".join(map(re.escape, sorted(self.specials, key=len, reverse=True))) or "(?!)")
         parts, owners, fixed = [], [], {}
         for k, word in enumerate(words):
+            if k in known:
+                continue
             at = 0
             for match in special.finditer(word):
                 parts += [word[at:match.start()], ""]
@@ -95,20 +102,22 @@ class PairMerger:
         parts = [part.lower() if part.isascii() else normal(part) for part in parts]
         ends = np.cumsum([len(part) + 1 for part in parts])
         pieces = self.library.pre_tokenizer.pre_tokenize_str(" ".join(parts))
-        texts = [text for text, _ in pieces]
+        texts = [text for text, _ in pieces] + [words[k].lower() for k in plain]
         part = np.searchsorted(ends, np.array([span[0] for _, span in pieces], np.int64), side="right")
+        part = np.concatenate([part, len(parts) + np.arange(len(plain))])
+        owners = np.array([*owners, *plain], np.int64)
         marks = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
         sizes = np.array([len(text) for text in texts], np.int64)
         symbols = self.inner[marks]
         last = np.cumsum(sizes) - 1
         symbols[last] = self.final[marks[last]]
-        if fixed:
-            order = np.argsort(np.concatenate([part, list(fixed)]), kind="stable")
-            starts = np.concatenate([last - sizes + 1, len(symbols) + np.arange(len(fixed))])[order]
-            sizes = np.concatenate([sizes, np.ones(len(fixed), np.int64)])[order]
-            symbols = np.concatenate([symbols, np.array(list(fixed.values()), np.int32)])[ragged(starts, sizes)]
-            part = np.concatenate([part, list(fixed)])[order]
-        return symbols, np.cumsum(sizes) - sizes, np.array(owners, np.int64)[part]
+        starts = np.concatenate([last - sizes + 1, len(symbols) + np.arange(len(fixed))])
+        sizes = np.concatenate([sizes, np.ones(len(fixed), np.int64)])
+        symbols = np.concatenate([symbols, np.array(list(fixed.values()), np.int32)])
+        part = np.concatenate([part, np.array(list(fixed), np.int64)])
+        order = np.lexsort([part, owners[part]])
+        symbols, sizes = symbols[ragged(starts[order], sizes[order])], sizes[order]
+        return symbols, np.cumsum(sizes) - sizes, owners[part][order]
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         found = self.pairs.find(left.astype(np.uint32) << np.uint32(16) | right.astype(np.uint32))
