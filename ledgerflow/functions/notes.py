@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 NOTE_TYPE_CUTOFF = "2018-09-27"
 
 #: Creation times must be exactly one of these two forms.
-_CREATED_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{3})?$"
+_CREATED_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{3})?\z"
 
 
 def null_to_false(flag: Column) -> Column:

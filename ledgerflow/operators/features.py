@@ -98,15 +98,12 @@ def note_pairs(rows: DataFrame) -> DataFrame:
 def vectorize_long(pairs: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Term counts of every note over the vocabulary, one row per (note, token).
 
-    Frequent tokens make the token join skewed; the vocabulary is broadcast
-    when a row-count check allows, and otherwise adaptive execution splits the
-    heavy token partitions.
+    Frequent tokens make the token join skewed; adaptive execution broadcasts a
+    small vocabulary and otherwise splits the heavy token partitions.
     """
-    from ledgerflow.operators.joins import broadcast_if_small
-
     tokens = pairs.where(F.col("ImportNote").isNotNull()).select(
         "ID", "ImportNote", F.explode(note_tokens(F.col("ImportNote"))).alias("token"))
-    vocab = broadcast_if_small(vocabulary.select("token", "vocab_index"))
+    vocab = vocabulary.select("token", "vocab_index")
     return (tokens.join(vocab, "token")
             .groupBy("ID", "ImportNote", "vocab_index")
             .agg(F.count(F.lit(1)).alias("term_count")))
@@ -123,13 +120,11 @@ def embed(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     from pyspark.ml.functions import array_to_vector, vector_to_array
     from pyspark.ml.stat import Summarizer
 
-    from ledgerflow.operators.joins import broadcast_if_small
-
     notes = pairs.where(F.col("ImportNote").isNotNull())
     tokens = notes.select("ID", "ImportNote",
                           F.explode_outer(note_tokens(F.col("ImportNote"))).alias("token"))
-    known = broadcast_if_small(vectors.where(F.col("vector").isNotNull()).select(
-        "token", array_to_vector(F.col("vector")).alias("_vec")))
+    known = vectors.where(F.col("vector").isNotNull()).select(
+        "token", array_to_vector(F.col("vector")).alias("_vec"))
     totals = tokens.groupBy("ID", "ImportNote").agg(F.count("token").alias("total"))
     means = (tokens.join(known, "token").groupBy("ID", "ImportNote")
              .agg(F.count(F.lit(1)).alias("known"),
@@ -146,9 +141,7 @@ def oov_rates(training: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Per month: token occurrences, those outside the vocabulary, and their share."""
     tokens = training.select("year_month",
                              F.explode(note_tokens(F.col("ImportNote"))).alias("token"))
-    from ledgerflow.operators.joins import broadcast_if_small
-
-    vocab = broadcast_if_small(vocabulary.select("token", F.lit(True).alias("_known")))
+    vocab = vocabulary.select("token", F.lit(True).alias("_known"))
     joined = tokens.join(vocab, "token", "left")
     per_month = (joined.groupBy("year_month")
                  .agg(F.count(F.lit(1)).alias("tokens"),

@@ -160,7 +160,7 @@ def training_size_trend(log: DataFrame) -> DataFrame:
     prev = F.lag("size").over(Window.orderBy("run_date"))
     return (sizes.withColumn("_prev", prev)
             .select("run_date", "size", (F.col("size") - F.col("_prev")).alias("change"),
-                    ((F.col("size") - F.col("_prev")) / F.col("_prev")).alias("change_pct")))
+                    F.try_divide(F.col("size") - F.col("_prev"), F.col("_prev")).alias("change_pct")))
 
 
 def log_rerun_duplicates(log: DataFrame) -> DataFrame:

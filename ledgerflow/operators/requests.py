@@ -22,7 +22,7 @@ MIN_TOP3 = 0.53
 
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _NUMBER = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
-_DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
+_DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 def _type(v):
     return F.schema_of_variant(v)

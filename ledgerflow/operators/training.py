@@ -70,11 +70,11 @@ def training_set(notes: DataFrame, months: int = masks.DEFAULT_MONTHS,
     """The classifier's training set, one lazy plan from raw notes.
 
     ``start``/``end`` are ``yyyy-MM-dd`` text compared with ``syscreated`` as
-    text; when both are missing the default period ending this week is used.
+    text; a missing bound takes its value from the default period, which ends this week.
     Masks see all history, including notes created before ``start``.
     """
-    if start is None and end is None:
-        start, end = default_period(as_of)
+    default_start, default_end = default_period(as_of)
+    start, end = start or default_start, end or default_end
     settled = classify.settled_from_raw(notes)
     spine = masks.spine_months(settled)
     eligible_history = classify.labelled_notes(settled)

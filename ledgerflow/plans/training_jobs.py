@@ -117,11 +117,16 @@ def training_set_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def training_statistics_job(spark: SparkSession, root: str) -> DataFrame:
-    """Summary log rows of the training set, dated today."""
+    """Append the training set's summary rows, dated today, to a statistics log and read it back.
+
+    The metrics use no mask, so they come from the eligible notes of the period.
+    """
     import datetime as dt
 
-    return training.training_statistics(training_set_job(spark, root),
-                                        dt.date.today().isoformat())
+    path = new_run_dir(spark, "statistics")
+    rows = training.period_filter(eligible(spark, root), PERIOD_START, PERIOD_END)
+    stats = training.training_statistics(rows, dt.date.today().isoformat())
+    return store.read_stats(spark, path) if store.append_stats(stats, path) else stats
 
 
 def mask_snapshot_store_job(spark: SparkSession, root: str) -> DataFrame:

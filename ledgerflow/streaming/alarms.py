@@ -120,7 +120,12 @@ class AlarmStream:
         self.transitions.write(self._final_transitions(batch_id), batch_id)
 
     def store_receipts(self, batch: DataFrame, batch_id: int) -> None:
-        self.receipts.write(monitor.distinct_events(batch), batch_id)
+        """Store a batch's receipts as one file.
+
+        The window stage reads a file at a time. Receipts spread over several
+        files would move its watermark past rows of the same batch.
+        """
+        self.receipts.write(monitor.distinct_events(batch).coalesce(1), batch_id)
 
     def run(self, events: DataFrame, **kwargs) -> None:
         """Consume all available events, then stop (both stages resume from their checkpoints)."""
