@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.notes import created_month, note_tokens
+from ledgerflow.operators.features import ordered_index
 
 #: log2 of the HLL sketch size: about 0.8% relative standard error.
 HLL_LG_K = 14
@@ -55,21 +56,15 @@ def approx_distinct_tokens_per_month(notes: DataFrame, lg_k: int = HLL_LG_K) ->
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("token", lg_k)).alias("tokens")))
 
 
-def stratified_sample(eligible: DataFrame, fraction: float = 0.1, seed: int = 17) -> DataFrame:
-    """A per-division sample: each row kept with probability ``fraction``, at least one per division.
+def stratified_sample(rows: DataFrame, every: int = 10, seed: int = 17) -> DataFrame:
+    """Every tenth row of each division, and at least one, in an order drawn by a hash of the row.
 
-    Every row gets a seeded random key; rows below ``fraction`` are kept, and so
-    is the row with the smallest key of each division. The keyed rows are
-    checkpointed first so that the keys stay fixed if a task is retried. The
-    smallest key per division is one aggregation with a map-side partial step;
-    joining it back on a heavy division is split by adaptive execution.
+    The same rows and seed give the same sample, however the rows are stored.
+    Rows are numbered across range partitions, so a large division is spread
+    over many tasks. Rows without a division are left out.
     """
-    from ledgerflow.session import materialize
-
-    keyed = materialize(eligible.where(F.col("Division").isNotNull())
-                        .withColumn("_key", F.rand(seed)))
-    smallest = keyed.groupBy(F.col("Division").alias("_division")).agg(
-        F.min("_key").alias("_min_key"))
-    joined = keyed.join(smallest, keyed["Division"] == smallest["_division"])
-    return (joined.where((F.col("_key") < fraction) | (F.col("_key") == F.col("_min_key")))
-            .drop("_key", "_division", "_min_key"))
+    order = ["Division", F.xxhash64(F.lit(seed), *rows.columns), *rows.columns]
+    placed = ordered_index(rows.where(F.col("Division").isNotNull()), [F.col(c) if isinstance(c, str) else c for c in order], "_place")
+    firsts = placed.groupBy("Division").agg(F.min("_place").alias("_first"))
+    return (placed.join(firsts, "Division").where((F.col("_place") - F.col("_first")) % every == 0)
+            .select(*rows.columns))

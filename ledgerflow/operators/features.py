@@ -64,7 +64,7 @@ def ordered_index(df: DataFrame, order: list, name: str) -> DataFrame:
         "_offset", F.coalesce(F.sum("_n").over(
             Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     return (local.join(F.broadcast(offsets.select("_pid", "_offset")), "_pid")
-            .withColumn(name, (F.col("_offset") + F.col("_local") - 1).cast("int"))
+            .withColumn(name, F.col("_offset") + F.col("_local") - 1)
             .drop("_pid", "_local", "_offset"))
 
 
@@ -86,8 +86,8 @@ def build_vocabulary(train_rows: DataFrame, max_size: int | None = None) -> Data
         top = counts.orderBy(*order).limit(max_size)
         index = F.row_number().over(Window.orderBy(*order)) - 1
         return top.select("token", "occurrences", index.cast("int").alias("vocab_index"))
-    return ordered_index(counts, order, "vocab_index").select("token", "occurrences",
-                                                              "vocab_index")
+    return ordered_index(counts, order, "vocab_index").select(
+        "token", "occurrences", F.col("vocab_index").cast("int").alias("vocab_index"))
 
 
 def note_pairs(rows: DataFrame) -> DataFrame:
@@ -98,23 +98,25 @@ def note_pairs(rows: DataFrame) -> DataFrame:
 def vectorize_long(pairs: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Term counts of every note over the vocabulary, one row per (note, token).
 
+    Tokens are counted within their note, so only distinct ones are joined.
     Frequent tokens make the token join skewed; adaptive execution broadcasts a
     small vocabulary and otherwise splits the heavy token partitions.
     """
-    tokens = pairs.where(F.col("ImportNote").isNotNull()).select(
-        "ID", "ImportNote", F.explode(note_tokens(F.col("ImportNote"))).alias("token"))
-    vocab = vocabulary.select("token", "vocab_index")
-    return (tokens.join(vocab, "token")
-            .groupBy("ID", "ImportNote", "vocab_index")
-            .agg(F.count(F.lit(1)).alias("term_count")))
+    split = pairs.where(F.col("ImportNote").isNotNull()).select(
+        "ID", "ImportNote", note_tokens(F.col("ImportNote")).alias("_all"))
+    counted = F.transform(F.array_distinct("_all"), lambda token: F.struct(
+        token.alias("token"),
+        (F.size("_all") - F.size(F.array_remove("_all", token))).cast("bigint").alias("term_count")))
+    tokens = split.select("ID", "ImportNote", F.inline(counted))
+    return (tokens.join(vocabulary.select("token", "vocab_index"), "token")
+            .select("ID", "ImportNote", "vocab_index", "term_count"))
 
 
 def embed(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     """Mean token vector of every note over its known token occurrences.
 
     ``vectors`` is (token, vector); a token is known when it equals a stored
-    token exactly and its vector is not null. The lookup table is broadcast
-    after a row-count check. The element-wise mean is MLlib's ``Summarizer``,
+    token exactly and its vector is not null. The element-wise mean is MLlib's ``Summarizer``,
     one JVM aggregation without exploding the 64 dimensions.
     """
     from pyspark.ml.functions import array_to_vector, vector_to_array

@@ -167,6 +167,15 @@ def mask_months_for_period(start: str | None, end: str | None) -> tuple[str | No
     return first, last
 
 
+def mask_history(settled: DataFrame, first_month: str, last_month: str,
+                 months: int = DEFAULT_MONTHS) -> DataFrame:
+    """Settled rows within reach of the masks of these months; the bounds are pushed to the scan."""
+    lower = single_month_bounds(first_month, months)[0]
+    upper = single_month_bounds(last_month, months)[2]
+    created = F.col("syscreated")
+    return settled.where((created >= F.lit(lower)) & (created < F.lit(upper)))
+
+
 def division_code_history(eligible: DataFrame) -> DataFrame:
     """Every code a division ever used, with the first and last month of use."""
     month = fn.created_month(F.col("syscreated"))
@@ -187,6 +196,23 @@ def mask_size_by_month(masks: DataFrame) -> DataFrame:
                  F.max(size).cast("bigint").alias("max_codes")))
 
 
+def mask_stability(masks: DataFrame, spine: DataFrame) -> DataFrame:
+    """Share of each mask's codes that its division still uses in the next month.
+
+    Months without settled notes have no masks and give no rows; a division
+    without a mask in the next month kept no code.
+    """
+    following = F.date_format(F.last_day(F.add_months(F.trunc("year_month", "month"), 1)), "yyyy-MM-dd")
+    before = masks.select("Division", following.alias("year_month"), F.col("ActiveRGS").alias("_before"))
+    keys = spine.select(F.date_format(F.last_day(fn.month_first_day(F.col("month"))), "yyyy-MM-dd").alias("year_month"))
+    joined = (before.join(F.broadcast(keys), "year_month", "left_semi")
+              .join(masks.select("Division", "year_month", "ActiveRGS"), ["Division", "year_month"], "left"))
+    kept = F.size(F.array_intersect("_before", fn.fill_empty_set(F.col("ActiveRGS")))).cast("bigint")
+    return (joined.select("Division", "year_month", F.size("_before").cast("bigint").alias("previous_codes"),
+                          kept.alias("kept_codes"))
+            .withColumn("kept_share", F.col("kept_codes") / F.col("previous_codes")))
+
+
 def code_churn(masks: DataFrame) -> DataFrame:
     """Codes entering and leaving each division's mask against the previous calendar month.
 

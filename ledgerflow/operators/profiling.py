@@ -50,15 +50,16 @@ def latest_versions(notes: DataFrame) -> DataFrame:
 def duplicate_ids(notes: DataFrame) -> DataFrame:
     """IDs held by more than one row: rows, distinct versions and distinct labels.
 
-    Exact copies collapse in a first aggregation on all columns, so the count of
-    versions per ID needs no per-ID set.
+    Repeated IDs are found from the IDs alone; only their rows are compared in
+    full. Exact copies collapse in a first aggregation on all columns, so the
+    count of versions per ID needs no per-ID set.
     """
-    per_version = (notes.groupBy(*NOTE_COLUMNS).agg(F.count(F.lit(1)).alias("copies")))
+    repeated = notes.groupBy("ID").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    per_version = (notes.join(repeated, notes["ID"].eqNullSafe(repeated["ID"]), "left_semi").groupBy(*NOTE_COLUMNS).agg(F.count(F.lit(1)).alias("copies")))
     return (per_version.groupBy("ID")
             .agg(F.sum("copies").alias("rows"),
                  F.count(F.lit(1)).alias("versions"),
-                 F.count_distinct("ExactRGSCode").alias("labels"))
-            .where(F.col("rows") > 1))
+                 F.count_distinct("ExactRGSCode").alias("labels")))
 
 
 def label_funnel(settled: DataFrame, excluded: Sequence[str] = EXCLUDED_LABELS,
@@ -168,3 +169,13 @@ def log_rerun_duplicates(log: DataFrame) -> DataFrame:
     cols = ["Timestamp", "Username", "ProjectName", "Variable", "Value"]
     return (log.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1))
+
+
+def relabel_flows(edits: DataFrame) -> DataFrame:
+    """Per old and new label, the notes and edits that changed one into the other.
+
+    First labellings, cleared labels and edits that keep the label are no changes.
+    """
+    changed = edits.where(F.col("old_label") != F.col("new_label"))
+    return changed.groupBy("old_label", "new_label").agg(
+        F.count_distinct("ID").alias("notes"), F.count_distinct("edit_id").alias("edits"))

@@ -13,9 +13,11 @@ number of candidate labels, never by the size of a request or a division.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.monitor import utc_day
+
 #: Minimum accuracies a model or a suggestion run must reach.
 MIN_TOP1 = 0.34
 MIN_TOP3 = 0.53
@@ -246,3 +248,29 @@ def score_calibration(truth: DataFrame, suggestions: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("suggestions"),
                  F.count_if(F.col("label") == F.col("truth")).alias("hits"))
             .withColumn("hit_rate", F.col("hits") / F.col("suggestions")))
+
+
+def latency_by_endpoint(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """Seconds from sending a batch to its first successful answer, per service version and UTC day.
+
+    Percentiles are waiting times at exact ranks. Batches without a successful
+    answer count in `batches` only. Waits are ranked within one version and day,
+    a group bounded by a day's batches that is sorted on disk if need be.
+    """
+    sent = requests.select("request_id", "endpoint", "sent_at")
+    answers = (responses.where("success").join(sent.select("request_id", "sent_at"), "request_id")
+               .where(F.col("answered_at") >= F.col("sent_at"))
+               .groupBy("request_id").agg(F.min("answered_at").alias("answered_at")))
+    wait = (F.unix_micros("answered_at") - F.unix_micros("sent_at")) / 1_000_000
+    waits = sent.join(answers, "request_id", "left").select(
+        "endpoint", utc_day("sent_at").alias("day"), wait.alias("wait"))
+    group = Window.partitionBy("endpoint", "day")
+    ranked = waits.select("*", F.count("wait").over(group).alias("n"),
+                          F.row_number().over(group.orderBy(F.asc_nulls_last("wait"))).alias("rank"))
+
+    def at(percent: int) -> Column:
+        return F.max(F.when(F.col("rank") == F.floor((F.col("n") * percent + 99) / 100), F.col("wait")))
+
+    return ranked.groupBy("endpoint", "day").agg(
+        F.count(F.lit(1)).alias("batches"), F.count("wait").alias("answered"), F.avg("wait").alias("mean_seconds"),
+        at(50).alias("p50_seconds"), at(95).alias("p95_seconds"), F.max("wait").alias("max_seconds"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -71,14 +71,14 @@ def training_set(notes: DataFrame, months: int = masks.DEFAULT_MONTHS,
 
     ``start``/``end`` are ``yyyy-MM-dd`` text compared with ``syscreated`` as
     text; a missing bound takes its value from the default period, which ends this week.
-    Masks see all history, including notes created before ``start``.
+    Masks see the notes of their whole lookback, including those created before ``start``.
     """
     default_start, default_end = default_period(as_of)
     start, end = start or default_start, end or default_end
-    settled = classify.settled_from_raw(notes)
+    first_month, last_month = masks.mask_months_for_period(start, end)
+    settled = masks.mask_history(classify.settled_from_raw(notes), first_month, last_month, months)
     spine = masks.spine_months(settled)
     eligible_history = classify.labelled_notes(settled)
-    first_month, last_month = masks.mask_months_for_period(start, end)
     mask_table = masks.active_code_masks(eligible_history, spine, months,
                                          first_month, last_month)
     rows = period_filter(eligible_notes(notes), start, end)
@@ -136,7 +136,3 @@ def training_statistics(training: DataFrame, run_date: str,
 
 def _metric(name: str, value) -> F.Column:
     return F.struct(F.lit(name).alias("Variable"), value.cast("string").alias("Value"))
-
-
-def empty_training(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], TRAINING_SCHEMA)

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerflow.operators import approx, classify
 from ledgerflow.plans.training_jobs import eligible, notes
 
-#: Share of each division's eligible notes drawn for review, and the draw's seed.
-SAMPLE_FRACTION = 0.1
+#: One in so many of each division's eligible notes is drawn for review, and the draw's seed.
+SAMPLE_EVERY = 10
 SAMPLE_SEED = 17
 
 
@@ -34,5 +34,5 @@ def approx_distinct_tokens_per_month_job(spark: SparkSession, root: str) -> Data
 
 def division_stratified_sample_job(spark: SparkSession, root: str) -> DataFrame:
     """A 10% per-division sample of eligible notes for label review."""
-    return approx.stratified_sample(eligible(spark, root), SAMPLE_FRACTION, SAMPLE_SEED).select(
-        *classify.LABELLED_COLUMNS)
+    return approx.stratified_sample(eligible(spark, root).select(*classify.LABELLED_COLUMNS),
+                                    SAMPLE_EVERY, SAMPLE_SEED)

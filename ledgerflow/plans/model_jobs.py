@@ -1,7 +1,8 @@
 """Runnable jobs that prepare model inputs, fit the classifier and gate it.
 
-All start from the training set of the default period; the fitting rows are
+All start from the eligible notes of the default period; the fitting rows are
 the recent months before the latest one, and the latest month is held out.
+Masks are only built where a job returns or applies them.
 The split rows are checkpointed to the shared folder once per job, so fitting
 (which reads them several times) neither recomputes the training set nor
 carries its lineage.
@@ -17,21 +18,26 @@ from pyspark.sql import functions as F
 from ledgerflow.operators import features, model, training
 from ledgerflow.plans.training_jobs import (MONTHS, PERIOD_END, PERIOD_START, eligible, notes,
                                             training_set_job)
-from ledgerflow.session import materialize, new_run_dir, shared_dir
+from ledgerflow.session import materialize, shared_dir
 from ledgerflow.sources.tables import read_table
 
 #: Seed of the shuffled-label control.
 SHUFFLE_SEED = 7
 
 
+def _period_rows(spark: SparkSession, root: str, start: str = PERIOD_START) -> DataFrame:
+    """The columns that models read of the training set's rows: the eligible notes of the period."""
+    return training.period_filter(eligible(spark, root), start, PERIOD_END).select(
+        "ID", "Division", "ImportNote", "ExactRGSCode", F.substring("syscreated", 1, 7).alias("year_month"))
+
+
 def _latest_month(spark: SparkSession, root: str) -> str | None:
-    """Latest creation month of the training period's rows.
+    """Latest creation month of the training period's rows."""
+    return _period_rows(spark, root).agg(F.max("year_month")).first()[0]
 
-    Training rows are the eligible rows of the period (the mask join keeps every
-    row), so the cheap eligible scan answers this without building masks.
-    """
-    rows = training.period_filter(eligible(spark, root), PERIOD_START, PERIOD_END)
-    return rows.agg(F.max(F.substring("syscreated", 1, 7))).first()[0]
+
+def _recent_start(latest: str) -> str:
+    return max(PERIOD_START, features.first_recent_month(latest) + "-01")
 
 
 def _recent(spark: SparkSession, root: str) -> tuple[DataFrame, str | None]:
@@ -39,14 +45,18 @@ def _recent(spark: SparkSession, root: str) -> tuple[DataFrame, str | None]:
     latest = _latest_month(spark, root)
     if latest is None:
         return training_set_job(spark, root), None
-    start = max(PERIOD_START, features.first_recent_month(latest) + "-01")
-    rows = training.training_set(notes(spark, root), MONTHS, start, PERIOD_END)
+    rows = training.training_set(notes(spark, root), MONTHS, _recent_start(latest), PERIOD_END)
     return features.recent_months(rows, latest=latest), latest
 
 
+def _recent_split(spark: SparkSession, root: str) -> DataFrame:
+    latest = _latest_month(spark, root)
+    start = _recent_start(latest) if latest else PERIOD_START
+    return features.holdout_split(_period_rows(spark, root, start), latest)
+
+
 def _split(spark: SparkSession, root: str) -> DataFrame:
-    recent, latest = _recent(spark, root)
-    return materialize(features.holdout_split(recent, latest))
+    return materialize(_recent_split(spark, root))
 
 
 def _train(split: DataFrame) -> DataFrame:
@@ -64,8 +74,7 @@ def recent_months_job(spark: SparkSession, root: str) -> DataFrame:
 
 def holdout_split_job(spark: SparkSession, root: str) -> DataFrame:
     """Recent rows marked train, or test for the latest month."""
-    recent, latest = _recent(spark, root)
-    return features.holdout_split(recent, latest).select("ID", "year_month", "split")
+    return _recent_split(spark, root).select("ID", "year_month", "split")
 
 
 def build_vocabulary_job(spark: SparkSession, root: str) -> DataFrame:
@@ -89,7 +98,7 @@ def embed_notes_job(spark: SparkSession, root: str) -> DataFrame:
 def oov_rate_by_month_job(spark: SparkSession, root: str) -> DataFrame:
     """Share of note tokens outside the fitting vocabulary, per training month."""
     vocab = features.build_vocabulary(_train(_split(spark, root)))
-    return features.oov_rates(training_set_job(spark, root), vocab)
+    return features.oov_rates(_period_rows(spark, root), vocab)
 
 
 def _fit_and_rank(spark: SparkSession, root: str):
@@ -117,7 +126,7 @@ def model_accuracy_gate_job(spark: SparkSession, root: str) -> DataFrame:
 
 def masked_model_suggestions_job(spark: SparkSession, root: str) -> DataFrame:
     """Best three model labels per held-out note within its active code set."""
-    split = _split(spark, root)
+    split = materialize(features.holdout_split(*_recent(spark, root)))
     fitted = model.fit_term_classifier(_train(split))
     return model.masked_suggestions(fitted, _test(split), 3)
 
@@ -136,36 +145,54 @@ def _embedded(spark: SparkSession, root: str, split: DataFrame) -> DataFrame:
     return materialize(features.embed(features.note_pairs(split), vectors))
 
 
+def _rank_embedded(fitted: model.FittedClassifier, split: DataFrame, embeddings: DataFrame) -> DataFrame:
+    return model.score_notes(fitted, model.embedding_features(features.note_pairs(_test(split)), embeddings))
+
+
 def train_embedding_classifier_job(spark: SparkSession, root: str) -> DataFrame:
     """Fit logistic regression on averaged token vectors and rank labels of held-out notes."""
     split = _split(spark, root)
     embeddings = _embedded(spark, root, split)
     fitted = model.fit_embedding_classifier(_train(split), embeddings)
-    pairs = model.embedding_features(features.note_pairs(_test(split)), embeddings)
-    ranked = model.rank_labels(fitted.transform(pairs), fitted.labels, model.TOP_LABELS)
-    return model.explode_ranking(ranked, ["ID", "ImportNote"])
+    return _rank_embedded(fitted, split, embeddings)
 
 
-def retraining_cycle_job(spark: SparkSession, root: str) -> DataFrame:
-    """One retraining round: recent months, features, fit, gate, then keep or roll back.
+def retrain(store: model.ModelStore, candidates: dict[str, tuple[model.FittedClassifier, DataFrame]]) -> tuple:
+    """Save the best candidate and serve it if its gate passed; otherwise the served model stays.
 
-    Returns one row describing the round: rows used, accuracy, whether the new
-    model passed, and which model is served afterwards.
+    `candidates` has a fitted model and its one-row accuracy gate under each name.
+    Returns (name, gate, saved version, version served before, version served now).
     """
-    store = model.ModelStore(spark, new_run_dir(spark, "model-store"))
-    split, fitted, ranking = _fit_and_rank(spark, root)
-    gate = model.accuracy_gate(_test(split), ranking).first()
+    gates = {name: gate.first() for name, (_, gate) in candidates.items()}
+    best = max(gates, key=lambda name: (bool(gates[name]["passed"]), gates[name]["top1"] or 0.0))
     previous = store.served()
-    version = store.save(fitted)
-    if gate["passed"]:
+    version = store.save(candidates[best][0])
+    if gates[best]["passed"]:
         store.promote(version)
+    return best, gates[best], version, previous, store.served()
+
+
+def retraining_cycle_job(spark: SparkSession, root: str) -> DataFrame:
+    """One retraining round: recent months, features, fit, gate, then keep or roll back.
+
+    A model on term counts and one on averaged token vectors are fitted, and the
+    better one is gated. Returns one row describing the round: rows used,
+    accuracy, whether the new model passed, and which model is served before and
+    after. The model store persists in the shared folder between rounds.
+    """
+    split, by_terms, ranking = _fit_and_rank(spark, root)
+    embeddings = _embedded(spark, root, split)
+    by_vectors = model.fit_embedding_classifier(_train(split), embeddings)
+    candidates = {"terms": (by_terms, model.accuracy_gate(_test(split), ranking)),
+                  "vectors": (by_vectors, model.accuracy_gate(_test(split), _rank_embedded(by_vectors, split, embeddings)))}
+    name, gate, version, previous, served = retrain(model.ModelStore(spark, f"{shared_dir(spark)}/models"), candidates)
     counts = split.groupBy().agg(F.count_if(F.col("split") == "train").alias("train_rows"),
                                  F.count_if(F.col("split") == "test").alias("test_rows"),
                                  F.max("year_month").alias("test_month")).first()
     row = (dt.date.today().isoformat(), counts["test_month"], counts["train_rows"],
-           counts["test_rows"], len(fitted.labels), gate["top1"], gate["top3"],
-           bool(gate["passed"]), version, previous, store.served())
-    schema = ("run_date string, test_month string, train_rows bigint, test_rows bigint, "
+           counts["test_rows"], name, len(candidates[name][0].labels), gate["top1"], gate["top3"],
+           bool(gate["passed"]), version, previous, served)
+    schema = ("run_date string, test_month string, train_rows bigint, test_rows bigint, features string, "
               "labels int, top1 double, top3 double, passed boolean, candidate_version string, "
               "previous_version string, served_version string")
     return spark.createDataFrame([row], schema)

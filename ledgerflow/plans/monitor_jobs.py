@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.operators import monitor
-from ledgerflow.session import apply_job_settings
+from ledgerflow.session import apply_job_settings, new_run_dir
+from ledgerflow.sources.streams import stream_table
 from ledgerflow.sources.tables import read_table
+from ledgerflow.streaming.events import EventStream
 
 
 def _events(spark: SparkSession, root: str) -> DataFrame:
@@ -19,8 +21,11 @@ def _distinct(spark: SparkSession, root: str) -> DataFrame:
 
 
 def distinct_execution_events_job(spark: SparkSession, root: str) -> DataFrame:
-    """One row per event: its earliest receipt."""
-    return _distinct(spark, root)
+    """One row per event, its first receipt, appended by a stream that can stop and resume."""
+    apply_job_settings(spark)
+    stream = EventStream(spark, new_run_dir(spark, "distinct-events"))
+    stream.run(stream_table(spark, root, "execution_events"))
+    return stream.events.read()
 
 
 def failure_windows_job(spark: SparkSession, root: str) -> DataFrame:

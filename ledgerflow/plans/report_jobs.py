@@ -84,3 +84,8 @@ def training_size_trend_job(spark: SparkSession, root: str) -> DataFrame:
 def log_rerun_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
     """Statistics log entries stored more than once."""
     return profiling.log_rerun_duplicates(read_table(spark, root, "etl_summary_log"))
+
+
+def relabel_flows_job(spark: SparkSession, root: str) -> DataFrame:
+    """How many notes were relabelled from one ledger code to another."""
+    return profiling.relabel_flows(read_table(spark, root, "label_edits"))

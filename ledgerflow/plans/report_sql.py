@@ -103,3 +103,6 @@ FROM sizes"""
 
 LOG_RERUN_DUPLICATES_SQL = """SELECT Timestamp, Username, ProjectName, Variable, Value,
   count(*) AS copies FROM etl_summary_log GROUP BY ALL HAVING count(*) > 1"""
+
+RELABEL_FLOWS_SQL = """SELECT old_label, new_label, count(DISTINCT ID) AS notes, count(DISTINCT edit_id) AS edits
+FROM label_edits WHERE old_label <> new_label GROUP BY 1, 2"""

@@ -148,3 +148,14 @@ FROM (
   GROUP BY t.request_id, t.item_index) x
 JOIN suggestion_requests r ON r.request_id = x.request_id
 GROUP BY r.endpoint"""
+
+SUGGESTION_LATENCY_BY_ENDPOINT_SQL = """WITH waits AS (
+  SELECT r.endpoint, CAST(r.sent_at AT TIME ZONE 'UTC' AS DATE) AS day,
+    (SELECT (epoch_us(min(a.answered_at)) - epoch_us(r.sent_at)) / 1000000 FROM suggestion_responses a
+     WHERE a.request_id = r.request_id AND a.success AND a.answered_at >= r.sent_at) AS wait
+  FROM suggestion_requests r)
+SELECT endpoint, day, count(*) AS batches, count(wait) AS answered, avg(wait) AS mean_seconds,
+  list_sort(list(wait) FILTER (wait IS NOT NULL))[(count(wait) * 50 + 99) // 100] AS p50_seconds,
+  list_sort(list(wait) FILTER (wait IS NOT NULL))[(count(wait) * 95 + 99) // 100] AS p95_seconds,
+  max(wait) AS max_seconds
+FROM waits GROUP BY 1, 2"""

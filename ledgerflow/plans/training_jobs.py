@@ -160,13 +160,18 @@ def code_churn_job(spark: SparkSession, root: str) -> DataFrame:
     return masks.code_churn(mask_table(spark, root))
 
 
+def mask_stability_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per division and month, the share of the previous month's mask codes that are still in use."""
+    return masks.mask_stability(mask_table(spark, root), masks.spine_months(settled(spark, root)))
+
+
 def mask_label_coverage_job(spark: SparkSession, root: str) -> DataFrame:
     """Per training month: how often the label is in the mask and how often the mask is empty."""
     rows = training.period_filter(
         eligible(spark, root).select("ID", "Division", "syscreated", "ExactRGSCode"),
         PERIOD_START, PERIOD_END)
     first_month, last_month = masks.mask_months_for_period(PERIOD_START, PERIOD_END)
-    settled_rows = settled(spark, root)
+    settled_rows = masks.mask_history(settled(spark, root), first_month, last_month, MONTHS)
     mask_rows = masks.active_code_masks(classify.labelled_notes(settled_rows),
                                         masks.spine_months(settled_rows), MONTHS,
                                         first_month, last_month)

@@ -214,6 +214,14 @@ CODE_CHURN_SQL = _with(*_BASE, _masks_cte(MONTHS)) + """SELECT c.Division, c.yea
 FROM masks c LEFT JOIN masks p ON p.Division = c.Division
   AND p.year_month = strftime(CAST(date_trunc('month', CAST(c.year_month AS DATE)) - INTERVAL 1 DAY AS DATE), '%Y-%m-%d')"""
 
+MASK_STABILITY_SQL = _with(*_BASE, _masks_cte(MONTHS)) + """SELECT p.Division, p.following AS year_month,
+  len(p.ActiveRGS) AS previous_codes,
+  len(list_filter(p.ActiveRGS, lambda x: list_contains(coalesce(c.ActiveRGS, CAST([] AS VARCHAR[])), x))) AS kept_codes,
+  kept_codes / previous_codes AS kept_share
+FROM (SELECT *, strftime(last_day(CAST(year_month AS DATE) + INTERVAL 1 DAY), '%Y-%m-%d') AS following FROM masks) p
+LEFT JOIN masks c ON c.Division = p.Division AND c.year_month = p.following
+WHERE substr(p.following, 1, 7) IN (SELECT substr(syscreated, 1, 7) FROM settled)"""
+
 TRAINING_STATISTICS_SQL = _with(*_BASE, _masks_cte(MONTHS), _PRIOR, _TRAINING) + """SELECT
   strftime(current_date, '%Y-%m-%d') AS Timestamp, 'svc-notes-etl' AS Username,
   'NotesLedger' AS ProjectName, Variable, Value FROM (

@@ -8,8 +8,8 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["bank_notes", "suggestion_requests", "suggestion_scores", "execution_events",
-          "token_vectors", "etl_summary_log"]
+TABLES = ["bank_notes", "suggestion_requests", "suggestion_scores", "suggestion_responses",
+          "label_edits", "execution_events", "token_vectors", "etl_summary_log"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

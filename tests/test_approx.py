@@ -7,6 +7,7 @@ import math
 import pytest
 
 from compare import duck
+from ledgerflow.operators import approx
 from ledgerflow.plans import approx_jobs
 from ledgerflow.plans.training_sql import _BASE, _with
 
@@ -106,3 +107,9 @@ def test_stratified_sample_sizes_and_no_repeats(spark, root):
     for r in sample:
         drawn[tuple(r)] = drawn.get(tuple(r), 0) + 1
     assert all(drawn[k] <= occurrences.get(k, 0) for k in drawn)
+
+
+def test_sample_does_not_depend_on_the_file_layout(spark, root):
+    rows = approx_jobs.eligible(spark, root).select("ID", "Division", "syscreated")
+    one, many = (sorted(map(tuple, approx.stratified_sample(rows.repartition(n)).collect())) for n in (1, 16))
+    assert one and one == many

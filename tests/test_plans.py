@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 
 from ledgerflow.operators import classify
-from ledgerflow.plans import request_jobs, training_jobs
+from ledgerflow.plans import model_jobs, request_jobs, training_jobs
 from ledgerflow.sources import store
 from ledgerflow.sources.tables import read_notes
 
@@ -32,6 +32,17 @@ def test_training_set_plan(spark, tables_root):
     assert "AllocateMatchInfoJson" in plan and "AccountBankAccount" not in plan
 
 
+def test_every_notes_scan_of_the_training_set_is_bounded(spark, tables_root):
+    plan = _plan(training_jobs.training_set_job(spark, tables_root))
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
+    assert scans and all("GreaterThanOrEqual(syscreated," in line for line in scans)
+
+
+def test_model_inputs_build_no_masks(spark, tables_root):
+    plan = _plan(model_jobs.holdout_split_job(spark, tables_root))
+    assert "collect_list" not in plan and "AllocateMatchInfoJson" not in plan
+
+
 def test_mask_plan_reads_only_needed_columns(spark, tables_root):
     plan = _plan(training_jobs.active_code_masks_job(spark, tables_root))
     assert not any(op in plan for op in FORBIDDEN), plan

@@ -21,7 +21,7 @@ def test_notes_two_folders_deep_are_read_with_their_columns(spark, tables_root):
 
 def test_statistics_append_writes_nothing_for_an_empty_training_set(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="log-"), "log")
-    empty = training.empty_training(spark)
+    empty = spark.createDataFrame([], training.TRAINING_SCHEMA)
     assert not store.append_stats(training.training_statistics(empty, "2021-01-01"), path)
     assert not os.path.exists(path)
 
