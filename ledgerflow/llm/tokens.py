@@ -33,6 +33,10 @@ CHUNK_BYTES = 12_000_000
 _NO_RANK = np.int32(2**31 - 1)
 _INK = np.ones(256, dtype=bool)
 _INK[[10, 32]] = False
+_STOPS = np.isin(np.arange(256), list(b",.;:!?"))
+_ALNUM = np.array([chr(k).isascii() and chr(k).isalnum() for k in range(256)])
+#: Words that are in composed form and whose letters have one lower-case letter each.
+_LATIN = re.compile("[!-~\u00a1-\u012f\u0131-\u024f]*")
 
 
 def tokenizer_path(name: str = TOKENIZER) -> str:
@@ -84,13 +88,13 @@ class PairMerger:
         Words of ASCII letters alone are never split, so the library only sees the others.
         """
         plain = [k for k, word in enumerate(words) if word.isascii() and word.isalpha()]
-        known = set(plain)
+        others = np.delete(np.arange(len(words)), plain).tolist()
         special = re.compile("|".join(map(re.escape, sorted(self.specials, key=len, reverse=True))) or "(?!)")
-        parts, owners, fixed = [], [], {}
-        for k, word in enumerate(words):
-            if k in known:
-                continue
-            at = 0
+        parts, owners, fixed = [words[k] for k in others], others, {}
+        if special.search(" ".join(parts)):
+            parts, owners = [], []
+        for k in others if not parts else ():
+            word, at = words[k], 0
             for match in special.finditer(word):
                 parts += [word[at:match.start()], ""]
                 fixed[len(parts) - 1] = self.specials[match[0]]
@@ -99,7 +103,7 @@ class PairMerger:
             parts.append(word[at:] if at else word)
             owners.append(k)
         normal = self.library.normalizer.normalize_str
-        parts = [part.lower() if part.isascii() else normal(part) for part in parts]
+        parts = [part.lower() if part.isascii() or _LATIN.fullmatch(part) else normal(part) for part in parts]
         ends = np.cumsum([len(part) + 1 for part in parts])
         pieces = self.library.pre_tokenizer.pre_tokenize_str(" ".join(parts))
         texts = [text for text, _ in pieces] + [words[k].lower() for k in plain]
@@ -175,9 +179,21 @@ def ragged(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
+def _word_marks(data: np.ndarray) -> np.ndarray:
+    """0 for white space, else 1 or 2 in turn for each word.
+
+    A stop after an ASCII letter or digit starts a word of its own, as no token
+    spans both. That leaves far fewer distinct words.
+    """
+    stops = _STOPS[data]
+    stops[1:] &= _ALNUM[data[:-1]]
+    stops[:1] = False
+    return _INK[data] * ((np.cumsum(stops, dtype=np.uint8) & np.uint8(1)) + np.uint8(1))
+
+
 def word_tokens(texts: Texts, merger: PairMerger) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Rows and kinds of all words in order, and the tokens of each kind: all tokens, their starts and counts."""
-    starts, ends = find_runs(_INK[texts.data], texts.offsets)
+    starts, ends = find_runs(_word_marks(texts.data), texts.offsets)
     rows = np.searchsorted(texts.offsets, starts, side="right") - 1
     _, first, kinds = np.unique(hash_spans(texts.data, starts, ends), return_index=True, return_inverse=True)
     words = [texts.data[a:b].tobytes().decode() for a, b in zip(starts[first], ends[first], strict=True)]
