@@ -23,7 +23,7 @@ def library():
 def odd_texts():
     pick = random.Random(3)
     signs = ["a", "b", "é", "é", "ß", "İ", "Σ", "日", "'s", "'", "12", "½", " ", "\t", "\n", " ", " ", "\x1c", "\r",
-             "<|endoftext|>", "<|startoftext|>", "<|", "🙂", "ñ", "T", "aa", "̀", "%%%", "ﬁ", "​"]
+             "<|endoftext|>", "<|startoftext|>", "<|", "🙂", "ñ", "T", "aa", "̀", "%%%", ",", ".", "!", ";", "ﬁ", "​"]
     return [text or "" for text in ODD_TEXTS] + ["".join(pick.choices(signs, k=pick.randint(1, 40))) for _ in range(2000)]
 
 
