@@ -13,6 +13,10 @@ in groups of bounded size: their Burrows-Wheeler transform is kept as runs, with
 the earliest start sampled for every block of suffixes that agree in `LENGTH`
 bytes, and the segments are streamed through it from right to left.
 
+An anchor in a passage that many documents share has a different segment in each
+of them. Where these are too large for one group, every string is hashed by
+itself instead, and an aggregation finds the earliest of equal ones.
+
 Grams that are frequent in a sample of the documents become anchors only where
 there is no other, so a passage that very many documents share does not gather
 all of its surroundings in one group. The choice never changes the result.
@@ -28,7 +32,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.storage import stored
@@ -174,19 +178,35 @@ class RunLengthIndex:
         return found
 
 
-def shared_strings(docs: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Ranges (doc_id, start, end) of strings shared by different segments under one anchor."""
+def _with_parts(docs: DataFrame, segments: DataFrame) -> DataFrame:
+    """The documents that have some of the segments, with these as `parts`."""
+    parts = segments.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "strings")).alias("parts"))
+    return docs.join(parts, "doc_id").select("doc_id", "text", "parts")
+
+
+def _places(part: pa.RecordBatch, texts: Texts) -> tuple[np.ndarray, ...]:
+    """Anchor, row, first byte in the joined texts and number of strings of all `parts`, in text order.
+
+    Where an id occurs more than once, parts of one text can lie beyond the end of another; these are left out.
+    """
+    lists = part.column("parts")
+    rows, parts = lists.value_parent_indices().to_numpy(), lists.flatten()
+    anchor, start, strings = (parts.field(name).to_numpy() for name in ("anchor", "start", "strings"))
+    begin = texts.offsets[rows] + start
+    order = np.argsort(begin, kind="stable")
+    order = order[(begin + strings + LENGTH - 1 <= texts.offsets[rows + 1])[order]]
+    return anchor[order], rows[order], begin[order], strings[order].astype(np.int64)
+
+
+def indexed_strings(docs: DataFrame, segments: DataFrame, groups: int) -> DataFrame:
+    """Ranges (doc_id, start, end) of strings that stand earlier under their anchor, by an index for each group of anchors."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_chunks(batches):
-            lists = part.column("parts")
-            rows = lists.value_parent_indices()
-            parts = lists.flatten()
-            anchor, start, strings = (parts.field(name) for name in ("anchor", "start", "strings"))
-            begin = texts.offsets[rows.to_numpy()] + start.to_numpy()
-            end = begin + strings.to_numpy() + LENGTH - 1
-            found = [texts.data[a:b].tobytes() for a, b in zip(begin.tolist(), end.tolist(), strict=True)]
-            yield pa.RecordBatch.from_arrays([anchor, part.column("doc_id").take(rows), start, pa.array(found, pa.binary())],
-                                             ["anchor", "doc_id", "start", "bytes"])
+            anchor, rows, begin, strings = _places(part, texts)
+            found = [texts.data[a:b].tobytes() for a, b in zip(begin.tolist(), (begin + strings + LENGTH - 1).tolist(), strict=True)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(anchor), part.column("doc_id").take(pa.array(rows)), pa.array(begin - texts.offsets[rows]),
+                 pa.array(found, pa.binary())], ["anchor", "doc_id", "start", "bytes"])
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by([("doc_id", "ascending"), ("start", "ascending")])
@@ -197,16 +217,45 @@ def shared_strings(docs: DataFrame, firsts: DataFrame) -> DataFrame:
         start = table["start"].to_numpy()[row] + begin - first[row]
         return pa.table({"doc_id": table["doc_id"].take(pa.array(row)), "start": start, "end": start + end - begin + LENGTH - 1})
 
-    several = firsts.groupBy("anchor").agg(F.count("*").alias("n"), F.sum(F.col("strings") + LENGTH).alias("bytes")).where("n > 1")
-    groups = (several.agg(F.sum("bytes")).first()[0] or 0) // GROUP_BYTES + 1
-    wanted = (firsts.join(several, "anchor").groupBy("doc_id")
-              .agg(F.collect_list(F.struct("anchor", "start", "strings")).alias("parts")))
-    return (docs.join(wanted, "doc_id").select("doc_id", "text", "parts")
-            .mapInArrow(cut, "anchor long, doc_id long, start long, bytes binary")
+    return (_with_parts(docs, segments).mapInArrow(cut, "anchor long, doc_id long, start long, bytes binary")
             .groupBy(F.pmod(F.xxhash64("anchor"), F.lit(groups)).alias("part"))
             .applyInArrow(compare, "doc_id long, start long, end long"))
 
 
+def hashed_strings(docs: DataFrame, segments: DataFrame) -> DataFrame:
+    """The same ranges, by the hash of every single string, so that no task needs all segments of an anchor."""
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, texts in text_chunks(batches, chunk_bytes=1_000_000):
+            anchor, rows, begin, strings = _places(part, texts)
+            which = np.repeat(np.arange(len(begin)), strings)
+            at = begin[which] + np.arange(len(which)) - np.repeat(np.cumsum(strings) - strings, strings)
+            content, rows = hash_spans(texts.data, at, at + LENGTH), rows[which]
+            again = np.ones(len(at), bool)
+            again[np.unique(mix(content ^ mix(rows.astype(np.uint64))), return_index=True)[1]] = False
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(anchor[which]), pa.array(content.view(np.int64)), part.column("doc_id").take(pa.array(rows)),
+                 pa.array(at - texts.offsets[rows]), pa.array(again)], ["anchor", "content", "doc_id", "start", "again"])
+
+    strings = stored(_with_parts(docs, segments).mapInArrow(
+        split, "anchor long, content long, doc_id long, start long, again boolean"), "strings")
+    firsts = (strings.groupBy("anchor", "content").agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("n"))
+              .where("n > 1").drop("n"))
+    later = strings.join(firsts, ["anchor", "content"]).where("again or doc_id != first_doc")
+    run = F.col("start") - F.row_number().over(Window.partitionBy("doc_id").orderBy("start"))
+    return (later.select("doc_id", "start", run.alias("run")).groupBy("doc_id", "run")
+            .agg(F.min("start").alias("start"), (F.max("start") + LENGTH).alias("end")).drop("run"))
+
+
+def shared_strings(docs: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Ranges (doc_id, start, end) of strings shared by different segments under one anchor."""
+    several = stored(firsts.groupBy("anchor").agg(F.count("*").alias("n"), F.sum(F.col("strings") + LENGTH).alias("bytes"))
+                     .where("n > 1").select("anchor", (F.col("bytes") > GROUP_BYTES).alias("large"), "bytes"), "anchors")
+    sizes = {row.large: row.bytes for row in several.groupBy("large").agg(F.sum("bytes").alias("bytes")).collect()}
+    segments = firsts.join(several.drop("bytes"), "anchor")
+    ranges = indexed_strings(docs, segments.where("not large"), sizes.get(False, 0) // GROUP_BYTES + 1)
+    return ranges.unionByName(hashed_strings(docs, segments.where("large"))) if True in sizes else ranges
+
+
 def repeated_ranges(docs: DataFrame) -> DataFrame:
     """Per document with repeats, `ranges`: byte ranges (start, end) to remove; they may overlap."""
     ids = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), "text")

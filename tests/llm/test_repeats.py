@@ -49,6 +49,18 @@ def test_equals_plain_search(documents, monkeypatch, sample):
     assert {row.doc_id: tuple(row)[1:] for row in found} == plain(rows)
 
 
+def test_widely_shared_passage_is_split_between_tasks(documents, monkeypatch):
+    class SmallIndex(RunLengthIndex):
+        def __init__(self, texts, length):
+            assert sum(map(len, texts)) < 20_000
+            super().__init__(texts, length)
+
+    monkeypatch.setattr(repeats, "RunLengthIndex", SmallIndex)
+    monkeypatch.setattr(repeats, "GROUP_BYTES", 4_000)
+    rows = [(k, " ".join([prose(1_000 + k, 20), prose(1, 60), prose(2_000 + k, 20)])) for k in range(300)]
+    assert {row.doc_id: tuple(row)[1:] for row in repeat_report(documents(rows)).collect()} == plain(rows)
+
+
 def test_texts_are_cut_and_unclear_ids_left_whole(documents):
     text = prose(1, 60)
     docs = documents([(1, text), (2, "new " + text + " end"), (3, text), (3, text), (None, text), (4, None)], extra=("ranges",))
