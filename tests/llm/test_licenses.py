@@ -39,3 +39,20 @@ def test_notices_survive_changed_words_and_prose_stays_clean(documents):
     assert [row.labels for row in rows] == ["bsd", "bsd", "", ""] and rows[0].score == 1
     assert rows[3].score == 0
     assert license_labels(documents([])).count() == 0
+
+
+def test_similar_notices_are_told_apart(documents):
+    header = ("under the terms of the GNU {}General Public License as published by the Free Software Foundation; "
+              "either version {} of the License, or (at your option) any later version.")
+    short = "Licensed under the GNU {}General Public License {}. See the file for details."
+    commons = "This work is licensed under a Creative Commons {} International License. Share it as you like."
+    wanted = {header.format("", 3): "gpl-3", header.format("", 2): "", header.format("Lesser ", 3): "",
+              header.format("Affero ", 3): "", short.format("", "version 3"): "gpl-3", short.format("", "v3.0"): "gpl-3",
+              short.format("", "version 2"): "", short.format("Lesser ", "version 3"): "",
+              commons.format("Attribution 4.0"): "cc-by", commons.format("Attribution (CC BY) 4.0"): "cc-by",
+              commons.format("Attribution 3.0"): "", commons.format("Attribution-NonCommercial 4.0"): "cc-by-nc",
+              commons.format("Attribution-ShareAlike 4.0"): "cc-by-sa", commons.format("Attribution-NoDerivatives 4.0"): "",
+              commons.format("Attribution-NonCommercial-ShareAlike 4.0"): ""}
+    texts = [prose(1, 20) + " " + text + " " + prose(2, 20) for text in wanted]
+    rows = license_labels(documents(texts)).collect()
+    assert {list(wanted)[row.doc_id]: row.labels for row in rows} == wanted
