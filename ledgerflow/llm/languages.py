@@ -174,8 +174,10 @@ def predict_languages(docs: DataFrame, held_out: Column) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """The documents whose language can be told, with their own columns."""
+    """The documents whose language can be told, with their own columns; without any labels, all that have a letter."""
     trees = fit_languages(docs)
+    if not trees.languages:
+        return keep_texts(docs, has_letter)
     return keep_texts(docs, lambda texts: identify(texts, trees)[0] != UNKNOWN)
 
 

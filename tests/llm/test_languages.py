@@ -71,5 +71,6 @@ def test_texts_without_letters_are_rejected(spark):
     kept = {row.doc_id for row in keep_identified(docs).collect()}
     assert kept == {k for k, text in enumerate(ODD_TEXTS) if text and any(map(str.isalpha, text))}
     assert keep_identified(docs.limit(0)).count() == 0
-    unlabelled = predict_languages(docs.withColumn("lang", F.lit(None).cast("string")), F.lit(False))
-    assert {row.lang_pred for row in unlabelled.collect()} == {"und"}
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert {row.lang_pred for row in predict_languages(unlabelled, F.lit(False)).collect()} == {"und"}
+    assert {row.doc_id for row in keep_identified(unlabelled).collect()} == kept
