@@ -7,9 +7,10 @@ string could end there, so most words are never compared. Where the shift is
 zero, the bucket of test strings with the same last words is compared word by
 word, and then byte by byte.
 
-Rows of the benchmark are read in blocks of bounded size, and the texts pass
-the blocks one after the other within one stage, so a benchmark of any size
-fits in memory and no text is shuffled.
+The benchmark is read in blocks of bounded size. Each block but the last is
+searched in a job of its own, which stores its hits by the digest of the text;
+the last search adds them to its own. So only one block's tables are in memory
+at a time, however large the benchmark is.
 
 Null and empty texts have no words and are never contaminated. Repeated items
 count once for each distinct item id; items without an id or without words are
@@ -20,12 +21,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.storage import stored
 from ledgerflow.llm.words import Texts, Words, as_texts, id_text, lower_bytes, mix, split_words, text_chunks
 from ledgerflow.sources.tables import read_table
 
@@ -142,7 +145,7 @@ def scan(texts: Texts, tables: list[Patterns]) -> tuple[np.ndarray, list[list[in
 
 def benchmark_blocks(benchmark: DataFrame, item_id: str = "item_id", text: str = "text",
                      block_bytes: int = BLOCK_BYTES) -> Iterator[list[tuple[str, str]]]:
-    """The benchmark's items in lists of bounded size; only one list is on the driver at a time."""
+    """The benchmark's items in lists of about `block_bytes`, each collected when it is asked for."""
     items = benchmark.select(F.col(item_id).cast("string").alias("item"), F.col(text).alias("text")).dropna()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = size // block_bytes + 1
@@ -165,12 +168,26 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BLO
                      pa.array(total)], part.schema.names)
         return run
 
-    docs = docs.drop("hit_words", "hit_items", "hit_total").withColumns(
-        {"hit_words": F.array().cast("array<long>"), "hit_items": F.array().cast("array<string>"),
-         "hit_total": F.lit(0).cast("long")})
-    for items in benchmark_blocks(benchmark, block_bytes=block_bytes):
-        docs = docs.mapInArrow(search(compile_patterns(items)), docs.schema)
-    return docs
+    def searched(rows: DataFrame, items: list[tuple[str, str]]) -> DataFrame:
+        return rows.mapInArrow(search(compile_patterns(items)), rows.schema)
+
+    none = {"hit_words": F.array().cast("array<long>"), "hit_items": F.array().cast("array<string>"),
+            "hit_total": F.lit(0).cast("long")}
+    docs = docs.drop(*none)
+    blocks = benchmark_blocks(benchmark, block_bytes=block_bytes)
+    items, found = next(blocks), []
+    for following in blocks:
+        hits = searched(docs.select("text").withColumns(none), items).where(F.size("hit_words") > 0)
+        found.append(stored(hits.select(F.sha2("text", 256).alias("digest"), "hit_words", "hit_items")
+                            .dropDuplicates(["digest"]), "hits"))
+        items = following
+    if not found:
+        return searched(docs.withColumns(none), items)
+    hits = reduce(DataFrame.unionByName, found).groupBy("digest").agg(
+        *[F.array_distinct(F.flatten(F.collect_list(name))).alias(name) for name in ("hit_words", "hit_items")])
+    joined = docs.alias("docs").join(hits.alias("hits"), F.sha2("docs.text", 256) == F.col("hits.digest"), "left")
+    return searched(joined.select("docs.*", *[F.coalesce(F.col(f"hits.{name}"), none[name]).alias(name)
+                                              for name in ("hit_words", "hit_items")], none["hit_total"].alias("hit_total")), items)
 
 
 def contaminated(most_clean: int = MOST_CLEAN) -> Column:

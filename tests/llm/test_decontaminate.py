@@ -57,6 +57,15 @@ def test_blocks_of_the_benchmark_add_up(spark, documents):
     assert [row.hit_items for row in whole] == [[str(k), str(k + 1)] for k in range(5)]
 
 
+def test_one_block_is_in_memory_at_a_time(spark, documents):
+    from ledgerflow.llm.decontaminate import benchmark_hits
+    items = spark.createDataFrame([(k, prose(k, 20)) for k in range(6)], "item_id long, text string")
+    docs = documents([(1, prose(2, 20)), (1, prose(2, 20)), (None, prose(3, 20)), (2, None), (3, prose(9, 20))], extra=("digest",))
+    found = benchmark_hits(docs, items, block_bytes=300)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    assert sorted(map(str, found.collect())) == sorted(map(str, benchmark_hits(docs, items).collect()))
+
+
 def test_filter_keeps_columns_and_clean_rows(spark, documents):
     docs = documents([prose(1, 40), prose(9, 40), None], extra=("hit_words_note", "n_words"))
     kept = drop_contaminated(docs, spark.createDataFrame([(1, prose(1, 40))], "item_id long, text string"))
