@@ -33,18 +33,13 @@ def latest_versions(notes: DataFrame) -> DataFrame:
 
     Rows still tied should be exact copies; when they are not, the remaining
     columns in source order decide (greatest wins, null lowest) so the pick is
-    deterministic. ``max_by`` over a struct ordering key is an aggregation with
-    a map-side partial step (sort-based, as its buffer is a struct), so an ID
-    repeated many times is reduced to one row per partition before the
-    shuffle, and sorting spills to disk instead of holding a hot ID in memory.
+    deterministic. The row itself is the sort key, so each value is shuffled once.
+    The maximum of a struct combines map-side (sort-based, so it spills), which
+    reduces an ID repeated many times to one row per partition before the shuffle.
     """
-    order_cols = ["ExactRGSCode_sysmodified", "ExactRGSCode"] + [
-        c for c in NOTE_COLUMNS if c not in ("ID", "ExactRGSCode_sysmodified", "ExactRGSCode")]
-    order_key = F.struct(*[part for c in order_cols
-                           for part in (F.col(c).isNotNull(), F.col(c))])
-    row = F.struct(*[F.col(c) for c in NOTE_COLUMNS])
-    return (notes.groupBy("ID").agg(F.max_by(row, order_key).alias("r"))
-            .select("r.*"))
+    order = ["ExactRGSCode_sysmodified", "ExactRGSCode"]
+    row = F.struct(*order, *[c for c in NOTE_COLUMNS if c not in ("ID", *order)])
+    return notes.groupBy("ID").agg(F.max(row).alias("r")).select("ID", "r.*").select(*NOTE_COLUMNS)
 
 
 def duplicate_ids(notes: DataFrame) -> DataFrame:

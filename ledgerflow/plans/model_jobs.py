@@ -15,10 +15,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.operators import features, model, training
-from ledgerflow.plans.training_jobs import (MONTHS, PERIOD_END, PERIOD_START, eligible, notes,
+from ledgerflow.operators import backtest, features, model, training
+from ledgerflow.plans.training_jobs import (MONTHS, PERIOD_END, PERIOD_START, eligible, mask_table, notes,
                                             training_set_job)
-from ledgerflow.session import materialize, shared_dir
+from ledgerflow.session import materialize, new_run_dir, shared_dir
 from ledgerflow.sources.tables import read_table
 
 #: Seed of the shuffled-label control.
@@ -131,6 +131,13 @@ def masked_model_suggestions_job(spark: SparkSession, root: str) -> DataFrame:
     return model.masked_suggestions(fitted, _test(split), 3)
 
 
+def suggest_unlabelled_notes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Best three codes for every settled note without a label, by a stored model within the division's known codes."""
+    store = model.ModelStore(spark, new_run_dir(spark, "models"))
+    store.promote(store.save(model.fit_term_classifier(_train(_split(spark, root)))))
+    return model.suggest_unlabelled(notes(spark, root), mask_table(spark, root), store.load(), 3)
+
+
 def label_shuffle_control_job(spark: SparkSession, root: str) -> DataFrame:
     """The same model fitted on permuted labels, gated on the real held-out month."""
     split = _split(spark, root)
@@ -145,7 +152,7 @@ def _embedded(spark: SparkSession, root: str, split: DataFrame) -> DataFrame:
     return materialize(features.embed(features.note_pairs(split), vectors))
 
 
-def _rank_embedded(fitted: model.FittedClassifier, split: DataFrame, embeddings: DataFrame) -> DataFrame:
+def _rank_embedded(fitted: model.VectorClassifier, split: DataFrame, embeddings: DataFrame) -> DataFrame:
     return model.score_notes(fitted, model.embedding_features(features.note_pairs(_test(split)), embeddings))
 
 
@@ -157,7 +164,7 @@ def train_embedding_classifier_job(spark: SparkSession, root: str) -> DataFrame:
     return _rank_embedded(fitted, split, embeddings)
 
 
-def retrain(store: model.ModelStore, candidates: dict[str, tuple[model.FittedClassifier, DataFrame]]) -> tuple:
+def retrain(store: model.ModelStore, candidates: dict[str, tuple[model.Classifier, DataFrame]]) -> tuple:
     """Save the best candidate and serve it if its gate passed; otherwise the served model stays.
 
     `candidates` has a fitted model and its one-row accuracy gate under each name.
@@ -172,6 +179,12 @@ def retrain(store: model.ModelStore, candidates: dict[str, tuple[model.FittedCla
     return best, gates[best], version, previous, store.served()
 
 
+def retraining_backtest_job(spark: SparkSession, root: str) -> DataFrame:
+    """What the retraining rounds of past months would have served, month by month."""
+    rows = materialize(_period_rows(spark, root))
+    return backtest.retraining_backtest(rows, model.ModelStore(spark, new_run_dir(spark, "backtest")))
+
+
 def retraining_cycle_job(spark: SparkSession, root: str) -> DataFrame:
     """One retraining round: recent months, features, fit, gate, then keep or roll back.
 

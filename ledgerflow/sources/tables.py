@@ -7,6 +7,9 @@ filter push-down reach the scan.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -29,6 +32,9 @@ NOTE_SCHEMA = T.StructType([
     T.StructField("AllocateMatchInfoJson", T.StringType()),
 ])
 
+#: File footers read at a time when a folder tree is scanned.
+FOOTERS_AT_ONCE = 32
+
 NOTE_COLUMNS = [f.name for f in NOTE_SCHEMA.fields]
 
 
@@ -77,6 +83,32 @@ def read_notes(spark: SparkSession, root: str, name: str = "bank_notes") -> Data
     return conform_notes(read_table(spark, root, name))
 
 
+def _files_two_folders_down(spark: SparkSession, path: str) -> list[str]:
+    """Data files exactly two folders below ``path``, on whatever file system it names."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/*/*/*")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return sorted(file.getPath().toString() for file in found
+                  if file.isFile() and not file.getPath().getName().startswith(("_", ".")))
+
+
 def scan_notes_tree(spark: SparkSession, path: str) -> DataFrame:
-    """Read raw note files kept two folders below ``path`` (``path/*/*/*.parquet``)."""
-    return conform_notes(spark.read.parquet(f"{path.rstrip('/')}/*/*/*.parquet"))
+    """Read the raw note files that lie exactly two folders below ``path``.
+
+    Spark takes the columns of a folder from one of its files and fills those that
+    others lack with nulls. So the footer of every file is read first, many at a
+    time: a file that lacks a source column fails the scan, extra columns and
+    another order don't matter, and files with other types are converted.
+    """
+    files = _files_two_folders_down(spark, path)
+    if not files:
+        raise ValueError(f"no note files two folders below {path}")
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        schemas = list(pool.map(lambda file: spark.read.parquet(file).schema, files))
+    alike: dict[str, tuple[T.StructType, list[str]]] = {}
+    for file, schema in zip(files, schemas, strict=True):
+        if missing := [name for name in NOTE_COLUMNS if name not in schema.names]:
+            raise ValueError(f"{file} lacks required columns: {', '.join(missing)}")
+        own = T.StructType([schema[name] for name in NOTE_COLUMNS])
+        alike.setdefault(own.simpleString(), (own, []))[1].append(file)
+    tables = [conform_notes(spark.read.schema(own).parquet(*group)) for own, group in alike.values()]
+    return reduce(DataFrame.unionByName, tables)

@@ -12,13 +12,7 @@ import tempfile
 import pytest
 
 from ledgerflow.session import build_session
-
-
-def data_dir() -> str:
-    path = os.environ.get("TEST_DATA_DIR")
-    if not path:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return path
+from tables import data_dir
 
 
 @pytest.fixture(scope="session")

@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import data_dir
 from ledgerflow.functions.notes import parse_set
 from ledgerflow.plans import model_jobs
+from tables import data_dir
 
 
 @pytest.fixture(scope="module")

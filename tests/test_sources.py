@@ -5,9 +5,13 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+from pyspark.sql import functions as F
+
+from compare import spark_rows
 from ledgerflow.operators import training
 from ledgerflow.sources import store
-from ledgerflow.sources.tables import NOTE_COLUMNS, read_table, scan_notes_tree
+from ledgerflow.sources.tables import NOTE_COLUMNS, NOTE_SCHEMA, read_table, scan_notes_tree
 
 
 def test_notes_two_folders_deep_are_read_with_their_columns(spark, tables_root):
@@ -19,6 +23,23 @@ def test_notes_two_folders_deep_are_read_with_their_columns(spark, tables_root):
     assert notes.count() == raw.count()
 
 
+def test_files_of_a_tree_may_differ_but_for_missing_columns(spark, odd_root, tmp_path):
+    raw = read_table(spark, odd_root, "bank_notes").limit(40)
+    root = str(tmp_path / "notes")
+    raw.withColumn("extra", F.lit(1)).write.parquet(f"{root}/a/b")
+    raw.select(*reversed(NOTE_COLUMNS)).withColumn("ID", F.col("ID").cast("decimal(20,0)")).write.mode("append").parquet(f"{root}/a/b")
+    raw.write.parquet(f"{root}/a/b/c")
+    raw.write.mode("append").parquet(f"{root}/a")
+    notes = scan_notes_tree(spark, root)
+    assert notes.schema == NOTE_SCHEMA
+    assert spark_rows(notes)[1] == spark_rows(raw.select(*NOTE_COLUMNS).unionByName(raw))[1]
+    raw.drop("RGSCode").write.mode("append").parquet(f"{root}/a/d")
+    with pytest.raises(ValueError, match="RGSCode"):
+        scan_notes_tree(spark, root)
+    with pytest.raises(ValueError, match="no note files"):
+        scan_notes_tree(spark, f"{root}/a/b/c")
+
+
 def test_statistics_append_writes_nothing_for_an_empty_training_set(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="log-"), "log")
     empty = spark.createDataFrame([], training.TRAINING_SCHEMA)
@@ -39,9 +60,6 @@ def test_statistics_append_twice_keeps_both_runs(spark, tables_root):
 
 
 def test_notes_table_merge_keeps_latest_versions_and_is_idempotent(spark, odd_root):
-    from pyspark.sql import functions as F
-
-    from compare import spark_rows
     from ledgerflow.sources.notes_table import NotesTable
 
     raw = read_table(spark, odd_root, "bank_notes")
