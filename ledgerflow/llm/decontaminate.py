@@ -207,7 +207,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that are not contaminated, with their own columns."""
-    return benchmark_hits(docs, benchmark).where(~contaminated()).select(docs.columns)
+    names = [name if name == "text" else f"column_{k}" for k, name in enumerate(docs.columns)]
+    return benchmark_hits(docs.toDF(*names), benchmark).where(~contaminated()).select(names).toDF(*docs.columns)
 
 
 def contamination_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,6 +31,7 @@ from ledgerflow.sources.tables import read_table
 ORDER = 3
 PER_LANGUAGE = 1_000
 UNKNOWN = "und"
+PIECE_BYTES = 500_000
 HELD_OUT = (4, 2)
 
 
@@ -145,14 +146,20 @@ def has_letter(texts: Texts) -> np.ndarray:
 
 
 def code_lengths(texts: Texts, trees: LanguageTrees) -> np.ndarray:
-    """Bits of every text, per language."""
-    codes, depth = _codes(texts.data), _depth(texts)
-    cost = trees.cost(codes, ORDER + 1)
-    for length in range(1, ORDER + 1):
-        at = np.flatnonzero(depth == length)
-        cost[at] = trees.cost(codes[at], length)
-    rows = np.repeat(np.arange(len(texts)), np.diff(texts.offsets))
-    return np.stack([np.bincount(rows, column, len(texts)) for column in cost.T], axis=1)
+    """Bits of every text, per language, added up over pieces of bounded size, however long a text is."""
+    bits = np.zeros((len(texts), len(trees.languages)))
+    for start in range(0, len(texts.data), PIECE_BYTES):
+        stop, back = min(start + PIECE_BYTES, len(texts.data)), min(start, ORDER)
+        codes = _codes(texts.data[start - back:stop])[back:]
+        first, last = np.searchsorted(texts.offsets, [start, stop - 1], side="right") - 1
+        rows = np.repeat(np.arange(last - first + 1), np.diff(np.clip(texts.offsets[first:last + 2], start, stop)))
+        place = np.arange(start, stop) - texts.offsets[first:last + 1][rows]
+        cost = trees.cost(codes, ORDER + 1)
+        for length in range(1, ORDER + 1):
+            at = np.flatnonzero(place == length - 1)
+            cost[at] = trees.cost(codes[at], length)
+        bits[first:last + 1] += np.stack([np.bincount(rows, column, last - first + 1) for column in cost.T], axis=1)
+    return bits
 
 
 def identify(texts: Texts, trees: LanguageTrees) -> tuple[np.ndarray, np.ndarray]:
@@ -174,11 +181,22 @@ def predict_languages(docs: DataFrame, held_out: Column) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """The documents whose language can be told, with their own columns; without any labels, all that have a letter."""
+    """The documents whose language can be told, with that language as `lang` and their other columns.
+
+    Without any labels, all documents that have a letter stay as they are.
+    """
     trees = fit_languages(docs)
     if not trees.languages:
         return keep_texts(docs, has_letter)
-    return keep_texts(docs, lambda texts: identify(texts, trees)[0] != UNKNOWN)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, texts in text_chunks(batches):
+            found = identify(texts, trees)[0]
+            columns = [pa.array(found, pa.string()) if name == "lang" else part.column(name) for name in names]
+            yield pa.RecordBatch.from_arrays(columns, names).filter(pa.array(found != UNKNOWN))
+
+    names = docs.columns
+    return docs.mapInArrow(run, docs.schema)
 
 
 def predict_languages_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,8 +21,9 @@ Grams that are frequent in a sample of the documents become anchors only where
 there is no other, so a passage that very many documents share does not gather
 all of its surroundings in one group. The choice never changes the result.
 
-Null and short texts are left whole. So are rows without an id and rows whose
-id occurs more than once; they still count as earlier text for others.
+Null and short texts are left whole. So are rows whose id occurs more than once;
+they still count as earlier text for others. Ids are whole numbers, also as text.
+Rows with another id or none are left whole and don't count for others.
 """
 
 from __future__ import annotations
@@ -32,10 +33,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.storage import stored
+from ledgerflow.llm.storage import Workspace
 from ledgerflow.llm.words import Texts, find_runs, hash_spans, mix, text_chunks
 from ledgerflow.sources.tables import read_table
 
@@ -222,7 +223,7 @@ def indexed_strings(docs: DataFrame, segments: DataFrame, groups: int) -> DataFr
             .applyInArrow(compare, "doc_id long, start long, end long"))
 
 
-def hashed_strings(docs: DataFrame, segments: DataFrame) -> DataFrame:
+def hashed_strings(work: Workspace, docs: DataFrame, segments: DataFrame) -> DataFrame:
     """The same ranges, by the hash of every single string, so that no task needs all segments of an anchor."""
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_chunks(batches, chunk_bytes=1_000_000):
@@ -236,7 +237,7 @@ def hashed_strings(docs: DataFrame, segments: DataFrame) -> DataFrame:
                 [pa.array(anchor[which]), pa.array(content.view(np.int64)), part.column("doc_id").take(pa.array(rows)),
                  pa.array(at - texts.offsets[rows]), pa.array(again)], ["anchor", "content", "doc_id", "start", "again"])
 
-    strings = stored(_with_parts(docs, segments).mapInArrow(
+    strings = work.store(_with_parts(docs, segments).mapInArrow(
         split, "anchor long, content long, doc_id long, start long, again boolean"), "strings")
     firsts = (strings.groupBy("anchor", "content").agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("n"))
               .where("n > 1").drop("n"))
@@ -246,27 +247,42 @@ def hashed_strings(docs: DataFrame, segments: DataFrame) -> DataFrame:
             .agg(F.min("start").alias("start"), (F.max("start") + LENGTH).alias("end")).drop("run"))
 
 
-def shared_strings(docs: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Ranges (doc_id, start, end) of strings shared by different segments under one anchor."""
-    several = stored(firsts.groupBy("anchor").agg(F.count("*").alias("n"), F.sum(F.col("strings") + LENGTH).alias("bytes"))
-                     .where("n > 1").select("anchor", (F.col("bytes") > GROUP_BYTES).alias("large"), "bytes"), "anchors")
+def shared_strings(work: Workspace, docs: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Ranges (doc_id, start, end) of strings shared by different segments under one anchor.
+
+    The few segments under large anchors are stored, so Spark knows their size and
+    need not shuffle the texts to join them.
+    """
+    several = work.store(firsts.groupBy("anchor").agg(F.count("*").alias("n"), F.sum(F.col("strings") + LENGTH).alias("bytes"))
+                     .where("n > 1").select("anchor", (F.col("bytes") > GROUP_BYTES).alias("large"), "bytes"), "shared-anchors")
     sizes = {row.large: row.bytes for row in several.groupBy("large").agg(F.sum("bytes").alias("bytes")).collect()}
     segments = firsts.join(several.drop("bytes"), "anchor")
     ranges = indexed_strings(docs, segments.where("not large"), sizes.get(False, 0) // GROUP_BYTES + 1)
-    return ranges.unionByName(hashed_strings(docs, segments.where("large"))) if True in sizes else ranges
+    if True not in sizes:
+        return ranges
+    return ranges.unionByName(hashed_strings(work, docs, work.store(segments.where("large"), "large")))
+
+
+def whole_id(name: str = "doc_id") -> Column:
+    """An id as a whole number, null if it is none."""
+    return F.col(name).try_cast("long")
 
 
 def repeated_ranges(docs: DataFrame) -> DataFrame:
     """Per document with repeats, `ranges`: byte ranges (start, end) to remove; they may overlap."""
-    ids = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    table = segment_table(ids, hot_anchors(ids))
-    common = table.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    table = stored(table.join(stored(common, "anchors"), "anchor"), "segments")
-    firsts = table.groupBy("anchor", "content").agg(F.min("doc_id").alias("first_doc"))
-    table = stored(table.join(stored(firsts, "firsts"), ["anchor", "content"])
-                   .withColumn("later", F.col("again") | (F.col("doc_id") != F.col("first_doc")))
-                   .select("anchor", "doc_id", "start", "strings", "later"), "segments")
-    shared = stored(shared_strings(ids, table.where("not later").drop("later")), "ranges")
+    work = Workspace(docs.sparkSession, "repeats")
+    ids = docs.select(whole_id().alias("doc_id"), "text").where(F.col("doc_id").isNotNull())
+    every = work.store(segment_table(ids, hot_anchors(ids)), "every")
+    common = work.store(every.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "anchors")
+    table = work.store(every.join(common, "anchor"), "common")
+    work.drop("every", "anchors")
+    firsts = work.store(table.groupBy("anchor", "content").agg(F.min("doc_id").alias("first_doc")), "firsts")
+    table = work.store(table.join(firsts, ["anchor", "content"])
+                       .withColumn("later", F.col("again") | (F.col("doc_id") != F.col("first_doc")))
+                       .select("anchor", "doc_id", "start", "strings", "later"), "segments")
+    work.drop("common", "firsts")
+    shared = work.store(shared_strings(work, ids, table.where("not later").drop("later")), "ranges")
+    work.drop("shared-anchors", "large", "strings")
     ranges = table.where("later").select("doc_id", "start", (F.col("start") + F.col("strings") + LENGTH - 1).alias("end"))
     unclear = ids.groupBy("doc_id").count().where("count > 1")
     return (ranges.unionByName(shared).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
@@ -282,9 +298,10 @@ def removed_bytes(texts: Texts, ranges: pa.Array) -> np.ndarray:
     return np.cumsum(edges[:-1]) > 0
 
 
-def _with_ranges(docs: DataFrame) -> DataFrame:
-    found = repeated_ranges(docs).withColumnRenamed("doc_id", "ranges_id")
-    return docs.join(found, F.col("doc_id") == F.col("ranges_id"), "left").drop("ranges_id")
+def _with_ranges(docs: DataFrame, name: str) -> DataFrame:
+    """The documents with the ranges to remove as a last column of that name."""
+    found = repeated_ranges(docs.select("doc_id", "text")).select(F.col("doc_id").alias(f"{name}_id"), F.col("ranges").alias(name))
+    return docs.join(found, whole_id() == F.col(f"{name}_id"), "left").drop(f"{name}_id")
 
 
 def repeat_report(docs: DataFrame) -> DataFrame:
@@ -301,7 +318,7 @@ def repeat_report(docs: DataFrame) -> DataFrame:
                 [part.column("doc_id"), *map(pa.array, (np.diff(texts.offsets), np.diff(total), spans, digests))],
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    return _with_ranges(docs.select("doc_id", "text")).mapInArrow(
+    return _with_ranges(docs.select("doc_id", "text"), "ranges").mapInArrow(
         run, f"doc_id {dict(docs.dtypes)['doc_id']}, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
@@ -309,15 +326,15 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """The documents without the removed bytes; what is left of a cut character goes too."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_chunks(batches, chunk_bytes=2_000_000):
-            gone = removed_bytes(texts, part.column("removed_ranges"))
+            gone = removed_bytes(texts, part.column(ranges))
             kept = [None if null else texts.data[a:b][~gone[a:b]].tobytes().decode(errors="ignore") for null, a, b in
                     zip(part.column("text").is_null().to_pylist(), texts.offsets[:-1], texts.offsets[1:], strict=True)]
             columns = [pa.array(kept, pa.string()) if name == "text" else part.column(name) for name in names]
             yield pa.RecordBatch.from_arrays(columns, names)
 
     names = docs.columns
-    found = repeated_ranges(docs.select("doc_id", "text")).select(F.col("doc_id").alias("removed_id"), F.col("ranges").alias("removed_ranges"))
-    return docs.join(found, F.col("doc_id") == F.col("removed_id"), "left").drop("removed_id").mapInArrow(run, docs.schema)
+    ranges = max(names, key=len) + "_ranges"
+    return _with_ranges(docs, ranges).mapInArrow(run, docs.schema)
 
 
 def repeat_report_job(spark: SparkSession, folder: str) -> DataFrame:

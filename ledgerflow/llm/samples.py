@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_SLOTS = 1_000_000
+from ledgerflow.functions.samples import hash_limit
 
 
 def fold(doc_id: str, folds: int) -> Column:
@@ -22,8 +22,8 @@ def balanced(rows: DataFrame, label: str, per_label: int, key: str = "doc_id") -
     counts = {row[0]: row[1] for row in rows.groupBy(label).count().collect()}
     if not counts:
         return rows
-    share = F.create_map(*[F.lit(x) for value, n in counts.items() for x in (value, _SLOTS * per_label // n)])
-    return rows.where(F.pmod(F.xxhash64(key), F.lit(_SLOTS)) < share[F.col(label)])
+    limits = F.create_map(*[F.lit(x) for value, n in counts.items() for x in (value, hash_limit(per_label, n))])
+    return rows.where(F.xxhash64(key) <= limits[F.col(label)])
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, per_label: int) -> DataFrame:

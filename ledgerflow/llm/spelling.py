@@ -43,6 +43,8 @@ FILTER_BLOCKS = 1 << 22
 #: Words of this length or more share the last filter.
 LONGEST = 64
 PROBES = 1_000_000
+#: A word has some hundred edits, so a small file of words is much work.
+WORDS_PER_TASK = 20_000
 _FACTOR = 0x9E3779B97F4A7C15
 _INVERSE = np.uint64(pow(_FACTOR, -1, 1 << 64))
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -165,7 +167,8 @@ def near_pairs(words: DataFrame) -> DataFrame:
                     edits = [text[:k] + new + text[k + 1:] for text, k in zip(own, place[at].tolist(), strict=True)]
                     yield pa.RecordBatch.from_arrays([pa.array(own, pa.string()), pa.array(edits, pa.string())], ["word", "edit"])
 
-    edits = words.select("word").mapInArrow(probe, "word string, edit string")
+    tasks = words.count() // WORDS_PER_TASK + 1
+    edits = words.select("word").repartition(tasks, "word").mapInArrow(probe, "word string, edit string")
     pairs = edits.join(words.select(F.col("word").alias("edit"), F.col("n").alias("edit_n")), "edit").join(words, "word")
     both = F.array(F.struct("word", F.col("edit").alias("near"), F.col("edit_n").alias("near_n")),
                    F.struct(F.col("edit").alias("word"), F.col("word").alias("near"), F.col("n").alias("near_n")))

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerflow.llm import languages
 from ledgerflow.llm.languages import code_lengths, fit_languages, keep_identified, predict_languages
 from ledgerflow.llm.samples import fold
 from ledgerflow.llm.words import as_texts
@@ -59,6 +60,20 @@ def test_code_lengths_are_exact(labelled):
         assert np.allclose(got[:, column], [plain_bits(samples, text.encode().lower()) for text in texts], rtol=1e-4)
 
 
+def test_long_texts_are_scored_in_pieces(labelled, monkeypatch):
+    trees = fit_languages(labelled)
+    texts = as_texts(pa.array(["the queen " * 700, "", None, "é" * 301, "im Garten", "x"]))
+    whole = code_lengths(texts, trees)
+    monkeypatch.setattr(languages, "PIECE_BYTES", 101)
+    assert np.allclose(code_lengths(texts, trees), whole, rtol=1e-6)
+
+
+def test_kept_documents_get_their_language(labelled):
+    kept = keep_identified(labelled.where("lang is not null").withColumn("lang", F.when(F.col("doc_id") % 2 == 0, F.col("lang"))))
+    assert kept.columns == labelled.columns
+    assert {(row.doc_id, row.lang) for row in kept.collect()} == {(k, ["en", "de", "fr"][k % 3]) for k in range(90)}
+
+
 def test_held_out_languages(labelled, documents):
     rows = predict_languages(labelled, fold("doc_id", 4) == 2).collect()
     assert all(row.lang_pred == ["en", "de", "fr"][row.doc_id % 3] for row in rows if row.doc_id < 1000)

@@ -8,6 +8,7 @@ from itertools import groupby
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerflow.llm import repeats
 from ledgerflow.llm.repeats import RunLengthIndex, remove_repeats, repeat_report
@@ -71,6 +72,15 @@ def test_texts_are_cut_and_unclear_ids_left_whole(documents):
     assert repeat_report(documents([])).count() == 0
 
 
+def test_text_ids_and_clashing_columns(documents):
+    text = prose(1, 60)
+    docs = documents([(1, text), (2, text), (3, text)], extra=("removed_ranges", "doc_id_ranges"))
+    named = docs.withColumn("doc_id", F.when(F.col("doc_id") == 3, "b2").otherwise(F.col("doc_id").cast("string")))
+    assert sorted((row.doc_id, row.n_removed) for row in repeat_report(named).collect()) == [("1", 0), ("2", len(text)), ("b2", 0)]
+    assert {tuple(row) for row in remove_repeats(named).collect()} == {
+        ("1", text, "other", "other"), ("2", "", "other", "other"), ("b2", text, "other", "other")}
+
+
 def test_index_finds_earlier_strings():
     rng = random.Random(8)
     texts = [bytes(rng.choices(b"ab\0", k=rng.randint(0, 40))) for _ in range(50)]
