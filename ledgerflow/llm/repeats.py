@@ -127,20 +127,31 @@ class RunLengthIndex:
     """
 
     def __init__(self, texts: list[bytes], length: int):
+        self.length = length
         self.sizes = np.array([len(text) + 1 for text in texts])
         ends = np.cumsum(self.sizes) - 1
         letters = np.frombuffer(b"\0".join(texts) + b"\0", np.uint8).astype(np.int64) + 1
         letters[ends] = 0
         left = np.repeat(ends, self.sizes) - np.arange(len(letters))
-        ranks = sum(self._ahead(letters, left, k) << 9 * (6 - k) for k in range(7))
-        ranks, depth, agree = np.unique(ranks, return_inverse=True)[1], 7, None
-        while depth <= left.max():
+        ranks, open_ = np.zeros(len(letters), np.int64), np.arange(len(letters))
+        keys, depth, agree = sum(self._ahead(letters, left, k) << 9 * (6 - k) for k in range(7)), 7, None
+        while True:
+            # A rank is one more than the number of smaller suffixes. Only suffixes that still share one are sorted.
+            sort = np.argsort(keys)
+            open_, keys = open_[sort], keys[sort]
+            new = np.concatenate([[True], keys[1:] != keys[:-1]])
+            group = np.maximum.accumulate(np.where(np.concatenate([[True], ranks[open_[1:]] != ranks[open_[:-1]]]), np.arange(len(open_)), 0))
+            place = np.maximum.accumulate(np.where(new, np.arange(len(open_)), 0))
+            ranks[open_] = np.maximum(ranks[open_], 1) + place - group
             if depth <= length < 2 * depth:
-                agree = (ranks, self._ahead(ranks, left, length - depth))
-            pairs = ranks * (ranks.max() + 1) + self._ahead(ranks, left, depth)
-            ranks = np.unique(pairs, return_inverse=True)[1]
+                agree = (ranks.copy(), self._ahead(ranks, left, length - depth))
+            open_ = open_[~(new & np.append(new[1:], True)) & (left[open_] >= depth)]
+            if not len(open_):
+                break
+            ahead = np.where(left[open_] >= depth, ranks[np.minimum(open_ + depth, len(ranks) - 1)], 0)
+            keys = ranks[open_] * (len(ranks) + 1) + ahead
             depth *= 2
-        order = np.argsort(ranks, kind="stable")
+        order = np.argsort(ranks * len(ranks) + np.arange(len(ranks)))
         before = letters[order - 1]
         first = np.zeros(len(letters), bool)
         first[ends + 1 - self.sizes] = True
@@ -151,7 +162,7 @@ class RunLengthIndex:
         self.targets = np.empty(len(runs), np.int64)
         self.targets[by_letter] = np.cumsum(runs[by_letter]) - runs[by_letter]
         same = np.ones(len(order) - 1, bool)
-        for part in agree or ():
+        for part in agree or (ranks,):
             same &= part[order[1:]] == part[order[:-1]]
         same &= (left[order[1:]] >= length) & (left[order[:-1]] >= length)
         self.blocks = np.flatnonzero(np.concatenate([[True], ~same]))
@@ -168,10 +179,12 @@ class RunLengthIndex:
         """For each place of the joined strings, whether `length` bytes from there also start earlier."""
         found = np.zeros(self.sizes.sum(), bool)
         place, first = np.cumsum(self.sizes) - 1, np.cumsum(self.sizes) - self.sizes
-        suffix = np.arange(len(place))
+        suffix, done = np.arange(len(place)), 0
         while len(place):
-            block = np.searchsorted(self.blocks, suffix, side="right") - 1
-            found[place] = self.earliest[block] < place
+            if done >= self.length:
+                block = np.searchsorted(self.blocks, suffix, side="right") - 1
+                found[place] = self.earliest[block] < place
+            done += 1
             live = place > first
             place, first, suffix = place[live] - 1, first[live], suffix[live]
             run = np.searchsorted(self.heads, suffix, side="right") - 1
