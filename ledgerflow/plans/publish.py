@@ -66,9 +66,8 @@ def publish_training_datasets(spark: SparkSession, raw_notes: DataFrame,
     """Run the whole publish job on ``raw_notes`` and return the stored training set."""
     apply_job_settings(spark)
     paths = settings.paths()
-    start, end = settings.start, settings.end
-    if start is None and end is None:
-        start, end = training.default_period()
+    default_start, default_end = training.default_period()
+    start, end = settings.start or default_start, settings.end or default_end
 
     notes = conform_notes(raw_notes)
     store.write_quarantine(classify.quarantined_notes(notes), paths["quarantine"])

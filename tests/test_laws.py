@@ -53,6 +53,12 @@ def test_masks_do_not_depend_on_partitioning(spark, tables_root):
     assert masks_of(notes.repartition(7)) == masks_of(notes.coalesce(1))
 
 
+def test_one_given_bound_leaves_the_default_of_the_other(spark, tables_root, tmp_path):
+    settings = PublishSettings(output=f"{tmp_path}/out", log_path=f"{tmp_path}/log", months=12, end="2021-02-01")
+    notes = read_table(spark, tables_root, "bank_notes")
+    assert publish_training_datasets(spark, notes, settings).training.count() == 0
+
+
 def test_publish_rerun_is_idempotent_and_drops_stale_months(spark, tables_root):
     output = tempfile.mkdtemp(prefix="publish-test-")
     settings = PublishSettings(output=output, log_path=os.path.join(output, "log"),
