@@ -95,6 +95,13 @@ def note_pairs(rows: DataFrame) -> DataFrame:
     return rows.select("ID", "ImportNote").distinct()
 
 
+def _counted(tokens: str) -> F.Column:
+    """The distinct tokens of an array column, each with its number of occurrences."""
+    return F.transform(F.array_distinct(tokens), lambda token: F.struct(
+        token.alias("token"),
+        (F.size(tokens) - F.size(F.array_remove(tokens, token))).cast("bigint").alias("term_count")))
+
+
 def vectorize_long(pairs: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Term counts of every note over the vocabulary, one row per (note, token).
 
@@ -104,10 +111,7 @@ def vectorize_long(pairs: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """
     split = pairs.where(F.col("ImportNote").isNotNull()).select(
         "ID", "ImportNote", note_tokens(F.col("ImportNote")).alias("_all"))
-    counted = F.transform(F.array_distinct("_all"), lambda token: F.struct(
-        token.alias("token"),
-        (F.size("_all") - F.size(F.array_remove("_all", token))).cast("bigint").alias("term_count")))
-    tokens = split.select("ID", "ImportNote", F.inline(counted))
+    tokens = split.select("ID", "ImportNote", F.inline(_counted("_all")))
     return (tokens.join(vocabulary.select("token", "vocab_index"), "token")
             .select("ID", "ImportNote", "vocab_index", "term_count"))
 
@@ -115,39 +119,43 @@ def vectorize_long(pairs: DataFrame, vocabulary: DataFrame) -> DataFrame:
 def embed(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     """Mean token vector of every note over its known token occurrences.
 
-    ``vectors`` is (token, vector); a token is known when it equals a stored
-    token exactly and its vector is not null. The element-wise mean is MLlib's ``Summarizer``,
-    one JVM aggregation without exploding the 64 dimensions.
+    ``pairs`` holds distinct notes and ``vectors`` is (token, vector); a token is known
+    when it equals a stored token exactly and its vector is not null. Tokens are counted
+    within their note, and a digest stands for its text, so a distinct token of a note is
+    one narrow row. The element-wise mean is MLlib's ``Summarizer``, one JVM aggregation
+    without exploding the 64 dimensions.
     """
     from pyspark.ml.functions import array_to_vector, vector_to_array
     from pyspark.ml.stat import Summarizer
 
-    notes = pairs.where(F.col("ImportNote").isNotNull())
-    tokens = notes.select("ID", "ImportNote",
-                          F.explode_outer(note_tokens(F.col("ImportNote"))).alias("token"))
+    notes = (pairs.where(F.col("ImportNote").isNotNull())
+             .select("ID", "ImportNote", F.md5("ImportNote").alias("_text"),
+                     note_tokens(F.col("ImportNote")).alias("_all")))
+    tokens = notes.select(F.col("ID").alias("_id"), F.col("_text").alias("_key"), F.inline(_counted("_all")))
     known = vectors.where(F.col("vector").isNotNull()).select(
         "token", array_to_vector(F.col("vector")).alias("_vec"))
-    totals = tokens.groupBy("ID", "ImportNote").agg(F.count("token").alias("total"))
-    means = (tokens.join(known, "token").groupBy("ID", "ImportNote")
-             .agg(F.count(F.lit(1)).alias("known"),
-                  Summarizer.mean(F.col("_vec")).alias("_mean"))
-             .select("ID", "ImportNote", "known",
-                     vector_to_array(F.col("_mean"), "float32").alias("embedding")))
-    joined = totals.join(means, ["ID", "ImportNote"], "left")
-    return joined.select(
-        "ID", "ImportNote", "total", F.coalesce(F.col("known"), F.lit(0)).alias("known"),
-        "embedding")
+    means = (tokens.join(known, "token").groupBy("_id", "_key")
+             .agg(F.sum("term_count").alias("known"),
+                  Summarizer.mean(F.col("_vec"), F.col("term_count").cast("double")).alias("_mean"))
+             .withColumn("embedding", vector_to_array(F.col("_mean"), "float32")))
+    same = F.col("ID").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_key"))
+    return notes.join(means, same, "left").select(
+        "ID", "ImportNote", F.size("_all").cast("bigint").alias("total"),
+        F.coalesce(F.col("known"), F.lit(0)).alias("known"), "embedding")
 
 
 def oov_rates(training: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Per month: token occurrences, those outside the vocabulary, and their share."""
-    tokens = training.select("year_month",
-                             F.explode(note_tokens(F.col("ImportNote"))).alias("token"))
+    """Per month: token occurrences, those outside the vocabulary, and their share.
+
+    Occurrences are counted per month and token before the vocabulary is joined.
+    """
+    tokens = (training.select("year_month", F.explode(note_tokens(F.col("ImportNote"))).alias("token"))
+              .groupBy("year_month", "token").agg(F.count(F.lit(1)).alias("n")))
     vocab = vocabulary.select("token", F.lit(True).alias("_known"))
     joined = tokens.join(vocab, "token", "left")
     per_month = (joined.groupBy("year_month")
-                 .agg(F.count(F.lit(1)).alias("tokens"),
-                      F.count_if(F.col("_known").isNull()).alias("unknown")))
+                 .agg(F.sum("n").alias("tokens"),
+                      F.sum(F.when(F.col("_known").isNull(), F.col("n"))).alias("unknown")))
     months = training.select("year_month").distinct()
     result = months.join(per_month, "year_month", "left").select(
         "year_month", F.coalesce("tokens", F.lit(0)).alias("tokens"),

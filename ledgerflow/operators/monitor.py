@@ -38,13 +38,15 @@ def distinct_events(events: DataFrame) -> DataFrame:
     An aggregation with a map-side partial step (sort-based, as its buffer is a
     struct): redeliveries collapse within each partition before the shuffle. Rows tied on the earliest receipt should be exact
     copies; otherwise the smallest remaining values win, so the pick is stable.
+    ``cause``, the last to decide, may be absent: its texts need not be shuffled for counts.
     """
-    others = [c for c in EVENT_COLUMNS if c not in ("event_id", "received_at")]
+    columns = [c for c in EVENT_COLUMNS if c in events.columns]
+    others = [c for c in columns if c not in ("event_id", "received_at")]
     first = F.min(F.struct("received_at", *others)).alias("_first")
     return (events.groupBy("event_id").agg(first)
             .select("event_id", *[F.col(f"_first.{c}").alias(c) for c in others],
                     F.col("_first.received_at").alias("received_at"))
-            .select(*EVENT_COLUMNS))
+            .select(*columns))
 
 
 def failure_windows(events: DataFrame, period_seconds: int = PERIOD_SECONDS,

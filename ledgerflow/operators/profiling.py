@@ -42,6 +42,12 @@ def latest_versions(notes: DataFrame) -> DataFrame:
     return notes.groupBy("ID").agg(F.max(row).alias("r")).select("ID", "r.*").select(*NOTE_COLUMNS)
 
 
+def latest_labels(notes: DataFrame) -> DataFrame:
+    """(ID, ExactRGSCode): the label that ``latest_versions`` keeps, from these columns alone."""
+    latest = F.max(F.struct("ExactRGSCode_sysmodified", "ExactRGSCode"))
+    return notes.groupBy("ID").agg(latest["ExactRGSCode"].alias("ExactRGSCode"))
+
+
 def duplicate_ids(notes: DataFrame) -> DataFrame:
     """IDs held by more than one row: rows, distinct versions and distinct labels.
 

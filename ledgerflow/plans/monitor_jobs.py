@@ -11,13 +11,11 @@ from ledgerflow.sources.tables import read_table
 from ledgerflow.streaming.events import EventStream
 
 
-def _events(spark: SparkSession, root: str) -> DataFrame:
-    apply_job_settings(spark)
-    return read_table(spark, root, "execution_events").select(*monitor.EVENT_COLUMNS)
-
-
 def _distinct(spark: SparkSession, root: str) -> DataFrame:
-    return monitor.distinct_events(_events(spark, root))
+    """One row per event, without the error texts."""
+    apply_job_settings(spark)
+    events = read_table(spark, root, "execution_events").select(*monitor.EVENT_COLUMNS)
+    return monitor.distinct_events(events.drop("cause"))
 
 
 def distinct_execution_events_job(spark: SparkSession, root: str) -> DataFrame:
