@@ -2,12 +2,13 @@
 
 Documents longer than a sequence are cut into full pieces and a rest; nothing
 else is cut. The pieces are dealt out to shards of about `SHARD` pieces, each
-packed by `ISLANDS` islands that run as separate tasks. An island breeds a small
-population of packings: a child takes whole well-filled sequences from one
-parent, the sequences of the other parent that hold none of their pieces, and
-puts displaced pieces where they fit best. Between rounds the best packing of
-each island moves on to the next one. The best packing of a shard is used;
-a shard wastes at most about one sequence.
+packed by `ISLANDS` islands that run as separate tasks. An island starts from
+random packings and breeds better ones: a child takes whole well-filled sequences
+from one parent, and those well-filled sequences of the other parent that hold none
+of their pieces; the displaced pieces go where they fit best, large ones first.
+Between rounds the best packing of each island moves on to the next one. In the last
+round a best fit of all pieces by size competes too, so no packing is worse than that.
+The best packing of a shard is used; a shard wastes at most about one sequence.
 
 A null or empty text is a document of only the end token. Repeated rows are
 packed as often as they occur. Other columns are ignored.
@@ -16,7 +17,7 @@ packed as often as they occur. Other columns are ignored.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -34,8 +35,8 @@ END = 0
 SHARD = 20_000
 ISLANDS = 3
 ROUNDS = 2
-GENERATIONS = 6
-POPULATION = 4
+GENERATIONS = 25
+POPULATION = 6
 
 
 def token_ids(texts: Texts, merger: PairMerger) -> tuple[np.ndarray, np.ndarray]:
@@ -108,11 +109,15 @@ def fitness(sizes: np.ndarray, bins: np.ndarray) -> tuple[int, float]:
 
 
 def cross(sizes: np.ndarray, one: np.ndarray, other: np.ndarray, capacity: int, rng: np.random.Generator) -> np.ndarray:
-    """A child of two packings: half of the best-filled bins of `other`, injected whole into `one`."""
+    """A child of two packings: half of the best-filled bins of `other`, injected whole into `one`.
+
+    The bins of `one` that lose a piece to them are broken up, and so are its thinnest ones.
+    """
     used = fill(sizes, other)
     full = used >= np.quantile(used, 0.5)
     injected = (full & (rng.random(len(used)) < 0.5))[other]
-    broken = np.zeros(one.max() + 1, bool)
+    mine = fill(sizes, one)
+    broken = mine < np.quantile(mine, 0.4)
     broken[one[injected]] = True
     displaced = np.flatnonzero(broken[one] & ~injected)
     kept = ~broken[one]
@@ -126,15 +131,23 @@ def cross(sizes: np.ndarray, one: np.ndarray, other: np.ndarray, capacity: int,
     return child
 
 
+def packed_in(sizes: np.ndarray, order: np.ndarray, capacity: int) -> np.ndarray:
+    """The best-fit packing of all pieces in the given order."""
+    bins = np.zeros(len(sizes), np.int64)
+    best_fit(sizes, order, bins, [], capacity)
+    return bins
+
+
 def evolve(sizes: np.ndarray, migrants: list[np.ndarray], capacity: int, seed: int,
            generations: int = GENERATIONS, population: int = POPULATION) -> np.ndarray:
-    """The best packing after some generations that start from the migrants and from random best fits."""
+    """The best packing after some generations that start from the migrants and from random packings.
+
+    Stops early once no packing could have fewer bins.
+    """
     rng = np.random.default_rng(seed)
     packings = list(migrants)
     while len(packings) < population:
-        blur = rng.random(len(sizes)) * 0.1 * len(packings)
-        packings.append(np.zeros(len(sizes), np.int64))
-        best_fit(sizes, np.argsort(-sizes * (1 - blur), kind="stable"), packings[-1], [], capacity)
+        packings.append(packed_in(sizes, rng.permutation(len(sizes)), capacity))
     packings.sort(key=lambda bins: fitness(sizes, bins), reverse=True)
     least = -(-int(sizes.sum()) // capacity)
     for _ in range(generations):
@@ -157,11 +170,17 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, shard_size: int = SHARD, i
     dealt = pieces.withColumn("shard", F.pmod(F.monotonically_increasing_id(), F.lit(shards)))
     everywhere = dealt.withColumn("island", F.explode(F.sequence(F.lit(0), F.lit(islands - 1))))
 
-    def breed(key: tuple, own: pd.DataFrame, guests: pd.DataFrame) -> pd.DataFrame:
-        sizes = own.sort_values(_ORDER)["length"].to_numpy()
-        best = evolve(sizes, [np.array(bins) for bins in guests["bins"]], capacity, seed=int(key[0]) * islands + int(key[1]))
-        return pd.DataFrame({"shard": [key[0]], "island": [key[1]], "bins": [best.astype(np.int32)],
-                             "count": [int(best.max()) + 1]})
+    def breeding(last: bool) -> Callable[[tuple, pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+        def breed(key: tuple, own: pd.DataFrame, guests: pd.DataFrame) -> pd.DataFrame:
+            sizes = own.sort_values(_ORDER)["length"].to_numpy()
+            packings = [np.array(bins) for bins in guests["bins"]]
+            if last:
+                packings.append(packed_in(sizes, np.argsort(-sizes, kind="stable"), capacity))
+            best = evolve(sizes, packings, capacity, seed=int(key[0]) * islands + int(key[1]))
+            return pd.DataFrame({"shard": [key[0]], "island": [key[1]], "bins": [best.astype(np.int32)],
+                                 "count": [int(best.max()) + 1]})
+
+        return breed
 
     def place(key: tuple, own: pd.DataFrame, best: pd.DataFrame) -> pd.DataFrame:
         own = own.sort_values(_ORDER).drop(columns="shard")
@@ -172,8 +191,9 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, shard_size: int = SHARD, i
 
     schema = "shard long, island int, bins array<int>, count int"
     elites = pieces.sparkSession.createDataFrame([], schema)
-    for _ in range(rounds):
-        bred = everywhere.groupBy("shard", "island").cogroup(elites.groupBy("shard", "island")).applyInPandas(breed, schema)
+    for number in range(1, rounds + 1):
+        bred = (everywhere.groupBy("shard", "island").cogroup(elites.groupBy("shard", "island"))
+                .applyInPandas(breeding(number == rounds), schema))
         elites = materialize(bred)
         elites = elites.unionByName(elites.withColumn("island", (F.col("island") + 1) % islands))
     best = elites.groupBy("shard").agg(F.min_by("bins", F.struct("count", "island")).alias("bins"))

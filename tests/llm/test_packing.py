@@ -58,3 +58,10 @@ def test_children_hold_every_piece_and_evolution_helps():
     child = cross(sizes, one, other, 100, rng)
     assert child.min() == 0 and fill(sizes, child).max() <= 100 and fill(sizes, child).min() > 0
     assert evolve(sizes, [one, other], 100, 3, generations=60).max() <= one.max()
+
+
+def test_crossover_brings_random_packings_near_the_least_number():
+    sizes = np.random.default_rng(5).gamma(1.5, 400, 4000).astype(int).clip(1, 2048)
+    least = -(-sizes.sum() // 2048)
+    random, bred = (evolve(sizes, [], 2048, 7, generations).max() + 1 for generations in (0, 25))
+    assert bred - least <= 2 < random - least
