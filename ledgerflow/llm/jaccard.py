@@ -4,8 +4,9 @@ A document is the set of its runs of five words (a shorter one is a single run
 of all its words). Documents with equal sets are collapsed first. MinHash
 signatures are cut into bands; the number of bands follows from the similarity
 and the wanted recall. Documents that share a band are candidates: they are
-linked to the smallest document of the band only, and the connected groups are
-compared on their full sets. Large groups are compared in blocks, spread over
+linked to the smallest document of the band only. Small connected groups and those of
+near copies are compared whole on their full sets, others band by band, where a pair
+counts in the first band it shares. Large groups are compared in blocks, spread over
 tasks, which count links instead of writing pairs, so copies and near copies
 by the thousand give few rows.
 
@@ -89,12 +90,24 @@ def signatures(docs: DataFrame, bands: int) -> DataFrame:
     return docs.mapInArrow(run, f"doc_id {kind}, key1 long, key2 long, size long, bands array<long>")
 
 
-def candidate_groups(sets: DataFrame) -> DataFrame:
-    """(node, root): groups of sets connected by equal bands."""
+def candidate_groups(sets: DataFrame, block: int = BLOCK) -> DataFrame:
+    """(node, groups): the groups (band, hash, n) in which a set is compared with the others.
+
+    Sets connected by equal bands form one group (band -1) if they are few, or if comparing
+    them all takes no more pairs than going through their bands, as with near copies.
+    Otherwise each shared band is a group: common boilerplate can connect any number of
+    documents, of which few share a band.
+    """
     banded = sets.select("node", F.posexplode("bands").alias("band", "hash"))
     shared = banded.groupBy("band", "hash").agg(F.min("node").alias("least"), F.count("*").alias("n")).where("n > 1")
-    edges = banded.join(shared, ["band", "hash"]).select(F.col("node").alias("a"), F.col("least").alias("b"))
-    return components(edges)
+    shared = materialize(banded.join(shared, ["band", "hash"]))
+    roots = components(shared.select(F.col("node").alias("a"), F.col("least").alias("b")))
+    nodes = shared.groupBy("node").agg(F.sum("n").alias("pairs"), F.collect_list(F.struct("band", "hash", "n")).alias("shared"))
+    nodes = nodes.join(roots, "node")
+    large = nodes.groupBy("root").agg(F.count("*").alias("size"), F.sum("pairs").alias("pairs")).where(F.col("size") > block)
+    large = large.select("root", "size", (F.col("size") * F.col("size") > F.col("pairs")).alias("by_band"))
+    whole = F.struct(F.lit(-1).alias("band"), F.col("root").alias("hash"), F.coalesce("size", F.lit(1)).alias("n"))
+    return nodes.join(large, "root", "left").select("node", F.when(F.col("by_band"), F.col("shared")).otherwise(F.array(whole)).alias("groups"))
 
 
 def _with_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -105,12 +118,13 @@ def _with_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
             keys = _set_keys(grams, offsets)
             same = pa.array((keys[0] == part.column("key1").to_numpy()) & (keys[1] == part.column("key2").to_numpy()))
             lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(grams.view(np.int64)))
-            yield pa.RecordBatch.from_arrays([*map(part.column, ("node", "root", "copies")), lists],
-                                             ["node", "root", "copies", "grams"]).filter(same)
+            yield pa.RecordBatch.from_arrays([*map(part.column, ("node", "groups", "bands", "copies")), lists],
+                                             ["node", "groups", "bands", "copies", "grams"]).filter(same)
 
     found = docs.join(nodes.withColumnRenamed("doc_id", "node_doc"), F.col("doc_id").eqNullSafe(F.col("node_doc")))
-    return (found.select("text", "node", "root", "copies", "key1", "key2")
-            .mapInArrow(run, "node long, root long, copies long, grams array<long>"))
+    return (found.select("text", "node", "groups", "bands", "copies", "key1", "key2")
+            .mapInArrow(run, "node long, groups array<struct<band: int, hash: long, n: long>>, bands array<long>, "
+                             "copies long, grams array<long>"))
 
 
 def similar(grams: list[np.ndarray], threshold: float) -> np.ndarray:
@@ -154,18 +168,20 @@ def verified_links(sets: DataFrame, threshold: float, block: int = BLOCK) -> Dat
         node, side, copies = node[first], side[first], copies[first]
         linked = similar(grams, threshold)
         np.fill_diagonal(linked, False)
+        for values in table["before"].combine_chunks().filter(pa.array(first)).flatten().to_numpy().reshape(len(node), -1).T:
+            linked &= values[:, None] != values
         if table["low"][0] != table["high"][0]:
             linked &= side[:, None] != side
         some = linked.any(axis=1)
         return pa.table({"node": node[some], "links": (linked @ copies)[some], "other": node[local_roots(linked)][some]})
 
-    size = sets.groupBy("root").agg(F.ceil(F.count("*") / block).alias("blocks"))
-    side = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    return (sets.join(size, "root").withColumn("side", side)
+    groups = sets.select("node", "copies", "grams", "bands", F.inline("groups")).withColumn("blocks", F.ceil(F.col("n") / block))
+    before = F.when(F.col("band") > 0, F.slice("bands", F.lit(1), F.greatest("band", F.lit(0)))).otherwise(F.array().cast("array<long>"))
+    return (groups.withColumn("side", F.pmod(F.xxhash64("node"), F.col("blocks")))
             .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-            .select("root", "node", "side", "copies", "grams", F.least("side", "with").alias("low"),
-                    F.greatest("side", "with").alias("high"))
-            .groupBy("root", "low", "high").applyInArrow(compare, "node long, links long, other long"))
+            .select("band", "hash", "node", "side", "copies", "grams", before.alias("before"),
+                    F.least("side", "with").alias("low"), F.greatest("side", "with").alias("high"))
+            .groupBy("band", "hash", "low", "high").applyInArrow(compare, "node long, links long, other long"))
 
 
 def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, recall: float = RECALL,
@@ -178,7 +194,9 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, recall: float
         F.min("row").alias("node"), F.count("*").alias("copies"), F.min("doc_id").alias("least_id"),
         F.min_by(F.struct("doc_id", "bands"), "row").alias("first"))
     sets = materialize(sets.select(*keys, "node", "copies", "least_id", "first.*"))
-    nodes = sets.drop("bands", "least_id").join(candidate_groups(sets), "node")
+    by_band = F.exists("groups", lambda group: group["band"] >= 0)
+    nodes = (sets.drop("least_id").join(candidate_groups(sets, block), "node")
+             .withColumn("bands", F.when(by_band, F.col("bands"))))
     links = materialize(verified_links(_with_sets(docs, nodes), threshold, block))
     groups = components(links.select(F.col("node").alias("a"), F.col("other").alias("b")))
     counted = links.groupBy("node").agg(F.sum("links").alias("links"))

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from ledgerflow.llm.components import components
-from ledgerflow.llm.jaccard import band_count, keep_one_each, local_roots, near_duplicates
+from ledgerflow.llm.jaccard import band_count, candidate_groups, keep_one_each, local_roots, near_duplicates
 
 from llm.conftest import ODD_TEXTS, prose
 from llm.test_decontaminate import words_of
@@ -45,6 +45,8 @@ def test_equals_all_pairs(documents, block):
         texts += [edited(base, k, k % 5) for k in range(25)] + [base] * 4
     words = prose(4, 400).split()
     texts += [" ".join(words[k:k + 100]) for k in (10, 50, 0, 40, 20, 60, 30)]
+    words = prose(9, 1100).split()
+    texts += [" ".join(words[k:k + 100]) for k in range(0, 1000, 10)]
     texts += [prose(seed, 5) for seed in range(5)] + ["word", "two words", "Two, words"]
     rows = list(enumerate(texts))
     random.Random(1).shuffle(rows)
@@ -52,6 +54,18 @@ def test_equals_all_pairs(documents, block):
     assert sorted(map(tuple, found)) == plain([*rows, (5, texts[20])])
 
 
+def test_work_grows_with_the_bands_not_with_what_they_connect(spark):
+    chain = [(k, [k // 2, (k + 1) // 2]) for k in range(1000)]
+    copies = [(k, [-1, -2]) for k in range(1000, 1300)]
+    few = [(2000, [-3, -4]), (2001, [-3, -5])]
+    found = candidate_groups(spark.createDataFrame(chain + copies + few, "node long, bands array<long>"), block=200)
+    groups = {row.node: [tuple(group) for group in row.groups] for row in found.collect()}
+    assert len(groups) == 1302
+    assert all(n == 2 and band >= 0 for k in range(1000) for band, _, n in groups[k])
+    assert all(groups[k] == [(-1, 1000, 300)] for k in range(1000, 1300))
+    assert groups[2000] == groups[2001] == [(-1, 2000, 1)]
+
+
 def test_one_of_each_class_stays(documents):
     base = prose(7, 100)
     docs = documents([(5, base), (3, base + " end"), (8, prose(8, 50)), (9, None), (10, None), (None, "x y"), (None, "x y")],
