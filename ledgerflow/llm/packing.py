@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.tokens import CHUNK_BYTES, PairMerger, ragged, tokenizer_path, word_tokens
+from ledgerflow.llm.tokens import PairMerger, ragged, tokenizer_path, word_tokens
 from ledgerflow.llm.words import Texts, id_text, text_chunks
 from ledgerflow.session import materialize
 from ledgerflow.sources.tables import read_table
@@ -43,33 +43,35 @@ def token_ids(texts: Texts, merger: PairMerger) -> tuple[np.ndarray, np.ndarray]
     """The token ids of all rows with the end token after each row, and the rows' offsets."""
     rows, kinds, tokens, starts, sizes = word_tokens(texts, merger)
     counts = np.bincount(rows, sizes[kinds], len(texts)).astype(np.int64)
-    ids = tokens[ragged(starts[kinds], sizes[kinds])] if len(kinds) else tokens
+    ids = tokens[ragged(starts[kinds], sizes[kinds])]
     ids = np.insert(ids, np.cumsum(counts), END).astype("<u4")
     return ids, np.concatenate([[0], np.cumsum(counts + 1)])
 
 
+def cut(batches: Iterator[pa.RecordBatch], merger: PairMerger, capacity: int) -> Iterator[pa.RecordBatch]:
+    """The pieces of the documents in the batches."""
+    for part, texts in text_chunks(batches):
+        ids, offsets = token_ids(texts, merger)
+        pieces = -(-np.diff(offsets) // capacity)
+        row = np.repeat(np.arange(len(texts)), pieces)
+        piece = np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+        begin = offsets[row] + piece * capacity
+        end = np.minimum(begin + capacity, offsets[row + 1])
+        sums = [zlib.crc32(ids[a:b]) for a, b in zip(begin.tolist(), end.tolist(), strict=True)]
+        yield pa.RecordBatch.from_arrays(
+            [part.column("doc_id").take(pa.array(row)), pa.array(piece.astype(np.int32)),
+             pa.array(piece * capacity), pa.array(end - begin), pa.array(sums, pa.int64())],
+            ["doc_id", "piece", "start", "length", "ids_crc32"])
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
     """Pieces of at most `capacity` tokens: doc_id, piece, start, length and a checksum of the ids."""
     with open(tokenizer, encoding="utf-8") as file:
         merger = PairMerger(file.read())
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, texts in text_chunks(batches, chunk_bytes=CHUNK_BYTES):
-            ids, offsets = token_ids(texts, merger)
-            pieces = -(-np.diff(offsets) // capacity)
-            row = np.repeat(np.arange(len(texts)), pieces)
-            piece = np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-            begin = offsets[row] + piece * capacity
-            end = np.minimum(begin + capacity, offsets[row + 1])
-            sums = [zlib.crc32(ids[a:b]) for a, b in zip(begin.tolist(), end.tolist(), strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id").take(pa.array(row)), pa.array(piece.astype(np.int32)),
-                 pa.array(piece * capacity), pa.array(end - begin), pa.array(sums, pa.int64())],
-                ["doc_id", "piece", "start", "length", "ids_crc32"])
-
     docs = id_text(docs)
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long")
+    return docs.mapInArrow(lambda batches: cut(batches, merger, capacity),
+                           f"doc_id {kind}, piece int, start long, length long, ids_crc32 long")
 
 
 def best_fit(sizes: np.ndarray, order: np.ndarray, bins: np.ndarray, room: list[int], capacity: int) -> int:

@@ -3,7 +3,8 @@
 The distinct words of some rows are held as ragged arrays of symbols. In every
 round each word's pair of lowest rank is merged, in all words at once; words
 without a pair that can be merged leave the arrays. What is left of a word is
-its tokens, the same that merging one pair after the other gives.
+its tokens, the same that merging one pair after the other gives. Texts are taken
+in small slices, and the tokens of a word are kept for the slices after it.
 
 Works for tokenizer files (JSON) with a vocabulary of at most 65,536 entries
 and a split pattern that drops white space. Splitting and normalising is left
@@ -17,6 +18,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
@@ -29,7 +31,8 @@ from ledgerflow.sources.tables import read_table
 
 LIMIT = 2048
 TOKENIZER = "word_bpe_49k.json"
-CHUNK_BYTES = 12_000_000
+#: Words are forgotten once there are more of them and their tokens than this, so memory stays bounded.
+KEPT_TOKENS = 1_000_000
 _NO_RANK = np.int32(2**31 - 1)
 _INK = np.ones(256, dtype=bool)
 _INK[[10, 32]] = False
@@ -44,6 +47,32 @@ def tokenizer_path(name: str = TOKENIZER) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+@dataclass
+class KnownWords:
+    """Tokens of distinct words: word k, the one with the k-th smallest hash, has sizes[k] tokens from starts[k] on."""
+
+    hashes: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
+    tokens: np.ndarray
+
+    @classmethod
+    def none(cls) -> KnownWords:
+        return cls(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32))
+
+    def missing(self, hashes: np.ndarray) -> np.ndarray:
+        """The indices of the hashes, all different, that no word here has."""
+        return np.flatnonzero(~np.isin(hashes, self.hashes, assume_unique=True))
+
+    def add(self, hashes: np.ndarray, sizes: np.ndarray, tokens: np.ndarray) -> None:
+        """Add words by ascending hash, with their tokens one after the other."""
+        places = np.searchsorted(self.hashes, hashes)
+        self.starts = np.insert(self.starts, places, len(self.tokens) + np.cumsum(sizes) - sizes)
+        self.sizes = np.insert(self.sizes, places, sizes)
+        self.hashes = np.insert(self.hashes, places, hashes)
+        self.tokens = np.concatenate([self.tokens, tokens])
+
+
 class PairMerger:
     """Merges symbols of many words at once; built from the text of a tokenizer file."""
 
@@ -75,12 +104,16 @@ class PairMerger:
 
         return Tokenizer.from_str(self.definition)
 
+    @cached_property
+    def known(self) -> KnownWords:
+        return KnownWords.none()
+
     @cached_property
     def specials(self) -> dict[str, int]:
         return {token["content"]: token["id"] for token in json.loads(self.definition)["added_tokens"]}
 
     def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if k not in ("library", "specials")}
+        return {k: v for k, v in self.__dict__.items() if k not in ("library", "known", "specials")}
 
     def split(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Symbols of all words in order, the start of each symbol sequence, and the sequence's word.
@@ -195,14 +228,17 @@ def word_tokens(texts: Texts, merger: PairMerger) -> tuple[np.ndarray, np.ndarra
     """Rows and kinds of all words in order, and the tokens of each kind: all tokens, their starts and counts."""
     starts, ends = find_runs(_word_marks(texts.data), texts.offsets)
     rows = np.searchsorted(texts.offsets, starts, side="right") - 1
-    _, first, kinds = np.unique(hash_spans(texts.data, starts, ends), return_index=True, return_inverse=True)
-    words = [texts.data[a:b].tobytes().decode() for a, b in zip(starts[first], ends[first], strict=True)]
-    if not words:
-        return rows, kinds, np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    symbols, begins, owners = merger.split(words)
-    tokens, counts = merger.merge(symbols, begins)
-    sizes = np.bincount(owners, counts, len(words)).astype(np.int64)
-    return rows, kinds, tokens, np.cumsum(sizes) - sizes, sizes
+    hashes, first, kinds = np.unique(hash_spans(texts.data, starts, ends), return_index=True, return_inverse=True)
+    if len(merger.known.hashes) + len(merger.known.tokens) > KEPT_TOKENS:
+        merger.known = KnownWords.none()
+    known = merger.known
+    new = known.missing(hashes)
+    if len(new):
+        words = [texts.data[a:b].tobytes().decode() for a, b in zip(starts[first[new]], ends[first[new]], strict=True)]
+        symbols, begins, owners = merger.split(words)
+        tokens, counts = merger.merge(symbols, begins)
+        known.add(hashes[new], np.bincount(owners, counts, len(words)).astype(np.int64), tokens)
+    return rows, np.searchsorted(known.hashes, hashes)[kinds], known.tokens, known.starts, known.sizes
 
 
 def token_counts(docs: DataFrame, tokenizer: str, limit: int = LIMIT) -> DataFrame:
@@ -214,7 +250,7 @@ def token_counts(docs: DataFrame, tokenizer: str, limit: int = LIMIT) -> DataFra
         rows, kinds, _, _, sizes = word_tokens(texts, merger)
         return [np.diff(texts.offsets), np.bincount(rows, sizes[kinds], len(texts)).astype(np.int64)]
 
-    return (map_texts(docs, "n_bytes long, n_tokens long", count, chunk_bytes=CHUNK_BYTES)
+    return (map_texts(docs, "n_bytes long, n_tokens long", count)
             .withColumn("over_limit", F.col("n_tokens") > limit))
 
 

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from ledgerflow.llm.packing import cut, token_ids
 from ledgerflow.llm.tokens import PairMerger, ragged, token_counts, tokenizer_path, word_tokens
 from ledgerflow.llm.words import as_texts
 
@@ -38,6 +40,31 @@ def test_tokens_equal_the_library(library):
         assert got.tolist() == library.encode(text, add_special_tokens=False).ids, text
 
 
+def test_tokens_stay_right_from_slice_to_slice(library, monkeypatch):
+    texts = [*odd_texts(), prose(1, 2000)]
+    with open(tokenizer_path(), encoding="utf-8") as file:
+        merger = PairMerger(file.read())
+    for kept in (1_000_000, 500):
+        monkeypatch.setattr("ledgerflow.llm.tokens.KEPT_TOKENS", kept)
+        for at in range(0, len(texts), 40):
+            ids, _ = token_ids(as_texts(pa.array(texts[at:at + 40])), merger)
+            wanted = [library.encode(text, add_special_tokens=False).ids + [0] for text in texts[at:at + 40]]
+            assert ids.tolist() == sum(wanted, []), (kept, at)
+
+
+def test_memory_is_small_beside_a_large_batch():
+    text = prose(1, 400)
+    batch = pa.RecordBatch.from_pydict({"doc_id": (rows := range(12_000_000 // len(text))), "text": [f"{k} {text}" for k in rows]})
+    with open(tokenizer_path(), encoding="utf-8") as file:
+        merger = PairMerger(file.read())
+    tracemalloc.start()
+    documents = sum(part.column("piece").to_pylist().count(0) for part in cut([batch], merger, 2048))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert documents == batch.num_rows
+    assert peak < 100_000_000
+
+
 def test_counts_and_limit(documents, library):
     texts = [*ODD_TEXTS, prose(2, 3000)]
     rows = token_counts(documents(texts, extra=("n_tokens",)), tokenizer_path()).collect()
